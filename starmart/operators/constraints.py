@@ -48,7 +48,7 @@ def check_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-null ``column`` is missing from the parent."""
-    keys = parent.select(F.col(parent_key).alias(column)).distinct()
+    keys = parent.select(F.col(parent_key).alias(column))
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 

@@ -73,6 +73,14 @@ def _empty_like(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.sparkSession.createDataFrame([], spec.schema)
 
 
+def merge_into(target: DataFrame | None, accepted: DataFrame, spec: TableSpec) -> DataFrame:
+    """Upsert ``accepted`` into ``target``; with no target every row is an insert and
+    no join is needed."""
+    if target is None:
+        return accepted.select(*spec.columns).withColumn(ACTION, F.lit(INSERT))
+    return upsert(target, accepted.select(*spec.columns), spec.key, spec.update_columns, spec.columns)
+
+
 def _ensure_new(stage: DataFrame, target: DataFrame, key: str, table: str) -> None:
     clash = stage.select(key).join(target.select(key), key, "left_semi")
     if clash.limit(1).count() > 0:
@@ -97,20 +105,20 @@ def load_lookup(stage: DataFrame, spec: TableSpec, target: DataFrame | None = No
     """
     key, name = spec.key, spec.unique[0]
     limit = spec.lengths[name]
-    target = target if target is not None else _empty_like(stage, spec)
     staged = stage.select(key, name)
-    if insert_only:
+    if insert_only and target is not None:
         _ensure_new(staged, target, key, spec.name)
     reason = first_reason((F.col(name).isNull(), "null_name"), (F.length(name) > limit, "name_too_long"))
     valid, bad = _split(staged, reason, [key, name])
-    resident = target.select(key, name).join(staged.select(key), key, "left_anti")
-    candidates = valid.withColumn("_rank0", F.lit(1)).unionByName(resident.withColumn("_rank0", F.lit(0)))
+    candidates = valid.withColumn("_rank0", F.lit(1))
+    if target is not None:
+        resident = target.select(key, name).join(staged.select(key), key, "left_anti")
+        candidates = candidates.unionByName(resident.withColumn("_rank0", F.lit(0)))
     order = Window.partitionBy(name_key(name)).orderBy("_rank0", key)
     ranked = candidates.withColumn("_pos", F.row_number().over(order)).where(F.col("_rank0") == 1)
     kept = ranked.where(F.col("_pos") == 1).drop("_rank0", "_pos")
     duplicates = ranked.where(F.col("_pos") > 1).select(key, name, F.lit("duplicate_name").alias(REASON))
-    table = upsert(target, kept, key, spec.update_columns, spec.columns)
-    return LoadResult(table, bad.unionByName(duplicates))
+    return LoadResult(merge_into(target, kept, spec), bad.unionByName(duplicates))
 
 
 # ---------------------------------------------------------------------------
@@ -123,7 +131,6 @@ def load_sales_people(stage: DataFrame, target: DataFrame | None = None) -> Load
     Refused: a null or empty first or last name, or one over 32 characters.  Values
     are stored exactly as staged."""
     spec = DIM_SALES_PERSON
-    target = target if target is not None else _empty_like(stage, spec)
     first, last = F.col("first_name"), F.col("last_name")
     reason = first_reason(
         (first.isNull() | last.isNull(), "null_name"),
@@ -131,7 +138,7 @@ def load_sales_people(stage: DataFrame, target: DataFrame | None = None) -> Load
         ((F.length(first) > 32) | (F.length(last) > 32), "name_too_long"),
     )
     accepted, rejects = _split(stage.select(*spec.columns), reason, spec.columns)
-    return LoadResult(upsert(target, accepted, spec.key, spec.update_columns, spec.columns), rejects)
+    return LoadResult(merge_into(target, accepted, spec), rejects)
 
 
 def load_promotions(stage: DataFrame, dim_product: DataFrame, target: DataFrame | None = None) -> LoadResult:
@@ -139,11 +146,9 @@ def load_promotions(stage: DataFrame, dim_product: DataFrame, target: DataFrame
 
     Refused: a non-null product that is not in the product dimension."""
     spec = DIM_PROMOTION
-    target = target if target is not None else _empty_like(stage, spec)
     flagged = flag_known(stage.select(*spec.columns), "product_id", dim_product, "product_id", "_product_ok")
     accepted, rejects = _split(flagged, first_reason((~F.col("_product_ok"), "unknown_product")), spec.columns)
-    accepted = accepted.drop("_product_ok")
-    return LoadResult(upsert(target, accepted, spec.key, spec.update_columns, spec.columns), rejects)
+    return LoadResult(merge_into(target, accepted, spec), rejects)
 
 
 # ---------------------------------------------------------------------------
@@ -170,9 +175,7 @@ def load_sales_regions(assignments: DataFrame, territories: DataFrame, dim_count
         (~F.col("_person_ok"), "unknown_sales_person"),
     )
     accepted, rejects = _split(enriched, reason, ["sales_region_id", "region_id", "sales_person_id"])
-    target = target if target is not None else _empty_like(assignments, spec)
-    merged = upsert(target, accepted.select(*spec.columns), spec.key, spec.update_columns, spec.columns)
-    return LoadResult(merged, rejects)
+    return LoadResult(merge_into(target, accepted, spec), rejects)
 
 
 def load_kpis(stage: DataFrame, sales_regions: DataFrame, dim_sales_person: DataFrame,
@@ -191,9 +194,7 @@ def load_kpis(stage: DataFrame, sales_regions: DataFrame, dim_sales_person: Data
         (~F.col("_person_ok"), "unknown_sales_person"),
     )
     accepted, rejects = _split(enriched, reason, ["kpi_id", "sales_person_id", "sales_region_id", "sales_year", "kpi"])
-    target = target if target is not None else _empty_like(stage, spec)
-    merged = upsert(target, accepted.select(*spec.columns), spec.key, spec.update_columns, spec.columns)
-    return LoadResult(merged, rejects)
+    return LoadResult(merge_into(target, accepted, spec), rejects)
 
 
 def load_product_costs(stage: DataFrame, dim_product: DataFrame, dim_country: DataFrame,
@@ -210,9 +211,7 @@ def load_product_costs(stage: DataFrame, dim_product: DataFrame, dim_country: Da
         (F.col("country_id").isNull() | ~F.col("_country_ok"), "unknown_country"),
     )
     accepted, rejects = _split(enriched, reason, spec.columns)
-    target = target if target is not None else _empty_like(stage, spec)
-    merged = upsert(target, accepted.select(*spec.columns), spec.key, spec.update_columns, spec.columns)
-    return LoadResult(merged, rejects)
+    return LoadResult(merge_into(target, accepted, spec), rejects)
 
 
 def cost_per_product_country(costs: DataFrame) -> DataFrame:
@@ -271,11 +270,7 @@ def load_sales(enriched: DataFrame, target: DataFrame | None = None) -> LoadResu
     spec = FACT_SALES
     accepted = enriched.where(F.col(REASON).isNull()).select(*spec.columns)
     rejects = enriched.where(F.col(REASON).isNotNull()).select("line_item_id", "sales_order_id", REASON)
-    if target is None:
-        table = accepted.withColumn(ACTION, F.lit(INSERT))
-    else:
-        table = upsert(target, accepted, spec.key, spec.update_columns, spec.columns)
-    return LoadResult(table, rejects)
+    return LoadResult(merge_into(target, accepted, spec), rejects)
 
 
 __all__ = [

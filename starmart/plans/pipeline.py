@@ -75,6 +75,12 @@ def _write_result(tx: Transaction, table: str, result: load.LoadResult) -> None:
     _record_rejects(tx, table, result.rejects)
 
 
+def _target(tx: Transaction, name: str) -> DataFrame | None:
+    """The pending content of a target table, or None when it is empty (a first load
+    then inserts without merging)."""
+    return tx.read(name) if tx.tables.get(name) else None
+
+
 def _stage(tx: Transaction, name: str, df: DataFrame) -> DataFrame:
     """Replace a staging table and return it read back (the next step reads what was
     extracted once, and the lineage is cut)."""
@@ -97,7 +103,7 @@ def step_lookups(spark: SparkSession, tx: Transaction, src: Source, insert_only:
     results = {}
     for name in names:
         spec = load.LOOKUP_SPECS[name]
-        result = load.load_lookup(src.read(spark, name), spec, tx.read(spec.name), insert_only=insert_only)
+        result = load.load_lookup(src.read(spark, name), spec, _target(tx, spec.name), insert_only=insert_only)
         _write_result(tx, spec.name, result)
         results[spec.name] = result.table
     return results
@@ -122,17 +128,17 @@ def step_master_data(spark: SparkSession, tx: Transaction, src: Source,
     staged = {name: _stage(tx, name, df) for name, df in extract.extract_master_data(spark, src).items()}
     out = {}
     if "sales_person" in names:
-        out["dim_sales_person"] = load.load_sales_people(staged["stage_sales_person"], tx.read("dim_sales_person"))
+        out["dim_sales_person"] = load.load_sales_people(staged["stage_sales_person"], _target(tx, "dim_sales_person"))
         _write_result(tx, "dim_sales_person", out["dim_sales_person"])
     if "sales_region" in names:
         out["fact_sales_region"] = load.load_sales_regions(
             staged["stage_sales_region"], staged["stage_region"], tx.read("dim_country"),
-            tx.read("dim_segment"), tx.read("dim_sales_person"), tx.read("fact_sales_region"))
+            tx.read("dim_segment"), tx.read("dim_sales_person"), _target(tx, "fact_sales_region"))
         _write_result(tx, "fact_sales_region", out["fact_sales_region"])
     if "product_cost" in names:
         out["fact_product_cost"] = load.load_product_costs(
             staged["stage_product_cost"], tx.read("dim_product"), tx.read("dim_country"),
-            tx.read("fact_product_cost"))
+            _target(tx, "fact_product_cost"))
         _write_result(tx, "fact_product_cost", out["fact_product_cost"])
     return out
 
@@ -141,9 +147,9 @@ def step_yearly_data(spark: SparkSession, tx: Transaction, src: Source, start_ye
     """Stage and upsert promotions and KPIs from ``start_year`` on."""
     promotions = _stage(tx, "stage_promotion", extract.extract_promotions(spark, src, start_year))
     kpis = _stage(tx, "stage_kpi", extract.extract_kpis(spark, src, start_year))
-    _write_result(tx, "dim_promotion", load.load_promotions(promotions, tx.read("dim_product"), tx.read("dim_promotion")))
+    _write_result(tx, "dim_promotion", load.load_promotions(promotions, tx.read("dim_product"), _target(tx, "dim_promotion")))
     _write_result(tx, "fact_kpi", load.load_kpis(kpis, tx.read("fact_sales_region"), tx.read("dim_sales_person"),
-                                                 tx.read("fact_kpi")))
+                                                 _target(tx, "fact_kpi")))
 
 
 def sales_cursor(read_years, years: list[int], floor) -> dt.date:
@@ -243,7 +249,8 @@ def initialise_warehouse(spark: SparkSession, warehouse: Warehouse | str, source
         cursor = _date(reload_from) or sales_cursor(tx.read_years_fn("fact_sales"), tx.years("fact_sales"), floor)
         step_sales(spark, tx, src, cursor, as_of)
         validate(tx)
-        tx.set_meta(last_load="initialise", as_of=_as_of_text(as_of), cursor=str(cursor), **(meta or {}))
+        tx.set_meta(last_load="initialise", as_of=_as_of_text(as_of), cursor=str(cursor),
+                    first_load_id=tx.base["version"] + 1, **(meta or {}))
 
     _run(wh, body)
     return wh
@@ -377,7 +384,7 @@ def refresh_master_data(spark: SparkSession, warehouse: Warehouse | str, source:
         lookups = [n for n in ("country", "segment", "product") if n in chosen]
         for name in lookups:
             spec = load.LOOKUP_SPECS[name]
-            result = load.load_lookup(src.read(spark, name), spec, tx.read(spec.name), insert_only=False)
+            result = load.load_lookup(src.read(spark, name), spec, _target(tx, spec.name), insert_only=False)
             summarise(name, result)
             _write_result(tx, spec.name, result)
         if "calendar" in chosen:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import calendar_year, full_name, ratio
 from starmart.functions.calendar_names import LANGUAGES
 from starmart.operators.relational import broadcast_if_small
+from starmart.operators.sampling import group_median, stratified_sample
 
 EXACT = "decimal(38,4)"
 
@@ -224,14 +225,12 @@ def price_outlier_lines(sales: DataFrame, factor: float = 10.0) -> DataFrame:
     """Lines whose unit price is over ``factor`` times, or under 1/``factor`` of, the
     product's median unit price (mean of the middle two for an even count).
 
-    The median is exact: lines are ranked within their product and the middle ranks
-    are picked, so no product's prices are gathered into one array."""
+    The median is exact but never ranks a whole product in one task: one product
+    may be on a large share of all lines (see :func:`group_median`)."""
     priced = sales.where(F.col("units_sold") > 0).select(
-        "line_item_id", "product_id", (F.col("sale_price").cast("double") / F.col("units_sold").cast("double")).alias("unit_price"))
-    w = Window.partitionBy("product_id").orderBy("unit_price")
-    ranked = priced.withColumn("_r", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("product_id")))
-    middle = ranked.where((F.col("_r") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_r") == F.floor(F.col("_n") / 2) + 1))
-    medians = middle.groupBy("product_id").agg(F.avg("unit_price").alias("median_unit_price"))
+        "line_item_id", "product_id",
+        (F.col("sale_price").cast("double") / F.col("units_sold").cast("double")).alias("unit_price"))
+    medians = group_median(priced, "product_id", "unit_price").withColumnRenamed("median", "median_unit_price")
     j = priced.join(medians, "product_id")
     out = j.where((F.col("unit_price") > F.col("median_unit_price") * factor)
                   | (F.col("unit_price") < F.col("median_unit_price") / factor))
@@ -334,3 +333,25 @@ def kpi_star(kpi: DataFrame, country: DataFrame, segment: DataFrame, sales_perso
     out = out.join(sales_person.select("sales_person_id", full_name("first_name", "last_name").alias("full_name")),
                    "sales_person_id", "left")
     return out.select("kpi_id", "sales_year", "country_name", "segment_name", "full_name", "kpi")
+
+
+def sample_sales_lines(sales: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible audit sample: exactly max(1, round(fraction * n)) lines of each
+    (order year, country) stratum of n lines, chosen by a seeded hash."""
+    strata = sales.withColumn("_year", calendar_year("sales_order_date"))
+    return stratified_sample(strata, ["_year", "country_id"], fraction, seed, "line_item_id").drop("_year")
+
+
+def approx_distinct_products_by_country(sales: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct products per order year and country, from mergeable HLL
+    sketches (exact for small counts, a fraction of a percent off for large ones)."""
+    return sales.groupBy(calendar_year("sales_order_date").alias("calendar_year"), "country_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("product_id", lg_k)).cast("bigint").alias("products"))
+
+
+def approx_sale_price_quantiles(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line sale price per country;
+    each is an actual sale price whose rank is within 1/accuracy of the target."""
+    q = sales.groupBy("country_id").agg(F.percentile_approx("sale_price", [0.5, 0.9, 0.99], accuracy).alias("q"))
+    return q.select("country_id", *[F.col("q")[i].cast("decimal(19,4)").alias(n)
+                                    for i, n in enumerate(("p50", "p90", "p99"))])

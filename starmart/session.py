@@ -19,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.aggregatePushdown": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -40,7 +41,7 @@ def build_session(master: str | None = None, app_name: str = "starmart", shuffle
 def apply_recommended(spark: SparkSession) -> None:
     """Set the runtime-changeable recommended settings on an existing session."""
     for key, value in RECOMMENDED_CONF.items():
-        if key == "spark.ui.enabled":
+        if key.startswith("spark.ui."):
             continue
         try:
             spark.conf.set(key, value)

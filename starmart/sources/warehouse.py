@@ -82,6 +82,21 @@ class Warehouse:
     def begin(self) -> "Transaction":
         return Transaction(self)
 
+    def clone_to(self, root: str) -> "Warehouse":
+        """A new warehouse at ``root`` whose first version names the same folders.
+
+        Folders are never changed after they are written, so the clone shares them
+        without copying; later loads on either side write folders of their own."""
+        state = self.state()
+        target = Warehouse(self.spark, root)
+        if target.exists():
+            raise PublishConflict(f"{root} already holds a warehouse")
+        body = json.dumps({"tables": state["tables"], "schemas": state["schemas"], "meta": state["meta"]}, indent=1)
+        files.mkdirs(self.spark, f"{target.root}/{MANIFEST_DIR}")
+        if not files.write_new_text(self.spark, target._manifest_path(1), body):
+            raise PublishConflict(f"{root} already holds a warehouse")
+        return target
+
 
 def _schema_of(state: dict, name: str) -> T.StructType:
     return T.StructType.fromJson(json.loads(state["schemas"][name]))
@@ -174,7 +189,9 @@ class Transaction:
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         out = out.withColumn(YEAR_FOLDER, F.year(F.col(date_column)))
         if sort_by:
-            out = out.repartition(YEAR_FOLDER, *sort_by).sortWithinPartitions(YEAR_FOLDER, *sort_by)
+            # Rebalancing lets adaptive execution split a hot (year, country, segment)
+            # across tasks; each file is then sorted so its min/max statistics prune.
+            out = out.hint("rebalance", YEAR_FOLDER, *sort_by).sortWithinPartitions(YEAR_FOLDER, *sort_by)
         folder = self._new_folder(name)
         out.write.mode("errorifexists").partitionBy(YEAR_FOLDER).parquet(folder)
         new_parts = []
