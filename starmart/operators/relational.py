@@ -48,7 +48,12 @@ def is_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 
 def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for a broadcast join only when its size is proven below the limit;
-    otherwise leave the choice (sort-merge with adaptive skew handling) to Spark."""
+    otherwise leave the choice (sort-merge with adaptive skew handling) to Spark.
+
+    The count runs ``df``'s plan, so use this on tables read straight from storage.
+    Derived tables are left to Spark's own size checks: the planner broadcasts a
+    side whose statistics are under ``spark.sql.autoBroadcastJoinThreshold`` and
+    adaptive execution does the same from the measured size of a finished stage."""
     return F.broadcast(df) if is_small(df, limit_rows) else df
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import calendar_year, date_key, line_profit_exact, null_safe_differs
-from starmart.operators.relational import broadcast_if_small
 from starmart.plans import extract, load
 from starmart.schema import FACT_SALES, LANDED_AT, REASON, SOURCE_KEYS
 from starmart.sources.tables import AsOf, Source, as_source, current_versions, first_versions, read_current
@@ -77,7 +76,7 @@ def late_arriving_orders(spark: SparkSession, source: Source | str) -> DataFrame
     per_day = per_day.select("_day", F.max("_day_max").over(earlier).alias("_before_day"))
     same_day = Window.partitionBy("_day").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     first = first.withColumn("_within_day", F.max("sales_order_date").over(same_day))
-    j = first.join(broadcast_if_small(per_day), "_day", "left")
+    j = first.join(per_day, "_day", "left")
     latest_before = F.greatest(F.col("_before_day"), F.col("_within_day"))
     late = j.where(latest_before > F.col("sales_order_date"))
     return late.select("sales_order_id", "sales_order_date", LANDED_AT,
@@ -92,7 +91,7 @@ def order_line_profit(spark: SparkSession, source: Source | str) -> DataFrame:
     orders = read_current(spark, src, "sales_order").select("sales_order_id", "sales_region_id")
     lines = read_current(spark, src, "sales_order_line")
     regions = src.read(spark, "sales_region").select("sales_region_id", "region_id")
-    territory = broadcast_if_small(src.read(spark, "territory").select("region_id", "country_id"))
+    territory = src.read(spark, "territory").select("region_id", "country_id")
     costs = load.cost_per_product_country(src.read(spark, "product_cost"))
     j = lines.join(orders, "sales_order_id").join(regions, "sales_region_id", "left").join(territory, "region_id", "left")
     j = j.join(costs, ["product_id", "country_id"], "left")
@@ -106,7 +105,7 @@ def current_order_countries(spark: SparkSession, source: Source | str) -> DataFr
     src = as_source(source)
     orders = read_current(spark, src, "sales_order").select("sales_order_id", "sales_region_id")
     regions = src.read(spark, "sales_region").select("sales_region_id", "region_id")
-    territory = broadcast_if_small(src.read(spark, "territory").select("region_id", "country_id"))
+    territory = src.read(spark, "territory").select("region_id", "country_id")
     return orders.join(regions, "sales_region_id", "left").join(territory, "region_id", "left").select(
         "sales_order_id", F.col("country_id").alias("current_country_id"))
 

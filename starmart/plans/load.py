@@ -244,7 +244,7 @@ def enrich_sales_lines(lines: DataFrame, orders: DataFrame, sales_regions: DataF
     enriched = flag_known(enriched, "product_id", dim_product, "product_id", "_product_ok")
     enriched = flag_known(enriched, "promotion_id", dim_promotion, "promotion_id", "_promotion_ok")
     enriched = flag_known(enriched, "sales_person_id", dim_sales_person, "sales_person_id", "_person_ok")
-    calendar = broadcast_if_small(dim_date.select(F.col("date_id").alias("_cal_id"), F.lit(True).alias("_in_cal")))
+    calendar = dim_date.select(F.col("date_id").alias("_cal_id"), F.lit(True).alias("_in_cal"))
     enriched = enriched.withColumn("date_order_id", date_key("sales_order_date"))
     enriched = enriched.join(calendar, F.col("date_order_id") == F.col("_cal_id"), "left")
     enriched = enriched.withColumn("profit", line_profit("sale_price", "units_sold", "_unit_cost"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import calendar_year, full_name, ratio
 from starmart.functions.calendar_names import LANGUAGES
-from starmart.operators.relational import broadcast_if_small
 from starmart.operators.sampling import group_median, stratified_sample
 
 EXACT = "decimal(38,4)"
@@ -22,8 +21,8 @@ EXACT = "decimal(38,4)"
 
 def _names(df: DataFrame, country: DataFrame, segment: DataFrame) -> DataFrame:
     """Add country and segment names by id; a missing id or row gives a null name."""
-    c = broadcast_if_small(country.select("country_id", "country_name"))
-    s = broadcast_if_small(segment.select("segment_id", "segment_name"))
+    c = country.select("country_id", "country_name")
+    s = segment.select("segment_id", "segment_name")
     return df.join(c, "country_id", "left").join(s, "segment_id", "left")
 
 
@@ -127,7 +126,7 @@ def salesperson_kpi_attainment(sales: DataFrame, kpi: DataFrame, sales_person: D
         F.coalesce(F.col("total_sales").cast(EXACT), zero).alias("total_sales"),
         F.coalesce(F.col("total_kpi").cast(EXACT), zero).alias("total_kpi"))
     people = sales_person.select("sales_person_id", "first_name", "last_name")
-    out = out.join(broadcast_if_small(people), "sales_person_id", "left")
+    out = out.join(people, "sales_person_id", "left")
     return out.select("sales_person_id", "year", "first_name", "last_name", "total_sales", "total_kpi",
                       ratio("total_sales", "total_kpi").alias("attainment"))
 
@@ -250,7 +249,7 @@ def product_cost_spread(costs: DataFrame) -> DataFrame:
 
 
 def sales_with_calendar(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
-    cal = broadcast_if_small(dim_date)
+    cal = dim_date
     return sales.join(cal, F.col("date_order_id") == F.col("date_id"), "inner")
 
 
@@ -261,10 +260,10 @@ def monthly_sales_by_language(sales: DataFrame, dim_date: DataFrame, country: Da
     if language not in LANGUAGES:
         raise ValueError(f"unknown language {language!r}; expected one of {', '.join(LANGUAGES)}")
     by_ids = sales.groupBy("date_order_id", "country_id").agg(F.sum("sale_price").alias("s"))
-    cal = broadcast_if_small(dim_date.select("date_id", "calendar_year", "month_number",
+    cal = (dim_date.select("date_id", "calendar_year", "month_number",
                                              F.col(f"{language}_month_name").alias("month_name")))
     j = by_ids.join(cal, F.col("date_order_id") == F.col("date_id"))
-    j = j.join(broadcast_if_small(country.select("country_id", "country_name")), "country_id", "left")
+    j = j.join(country.select("country_id", "country_name"), "country_id", "left")
     return j.groupBy("calendar_year", "month_number", "month_name", "country_name").agg(
         F.sum("s").cast(EXACT).alias("total_sales")).select(
         "calendar_year", "month_number", "month_name", "country_name", "total_sales")
@@ -273,7 +272,7 @@ def monthly_sales_by_language(sales: DataFrame, dim_date: DataFrame, country: Da
 def sales_by_weekday(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Sales and line counts by calendar year and day of the week (Sunday is 1)."""
     by_day = sales.groupBy("date_order_id").agg(F.sum("sale_price").alias("s"), F.count(F.lit(1)).alias("n"))
-    cal = broadcast_if_small(dim_date.select("date_id", "calendar_year", "day_number_of_week", "english_day_name"))
+    cal = dim_date.select("date_id", "calendar_year", "day_number_of_week", "english_day_name")
     j = by_day.join(cal, F.col("date_order_id") == F.col("date_id"))
     return j.groupBy("calendar_year", "day_number_of_week", "english_day_name").agg(
         F.sum("s").cast(EXACT).alias("total_sales"), F.sum("n").cast("bigint").alias("lines"))
@@ -282,9 +281,9 @@ def sales_by_weekday(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
 def quarterly_semester_sales(sales: DataFrame, dim_date: DataFrame, segment: DataFrame) -> DataFrame:
     """Sales by calendar year, semester and quarter per segment name."""
     by_ids = sales.groupBy("date_order_id", "segment_id").agg(F.sum("sale_price").alias("s"))
-    cal = broadcast_if_small(dim_date.select("date_id", "calendar_year", "calendar_semester", "calendar_quarter"))
+    cal = dim_date.select("date_id", "calendar_year", "calendar_semester", "calendar_quarter")
     j = by_ids.join(cal, F.col("date_order_id") == F.col("date_id"))
-    j = j.join(broadcast_if_small(segment.select("segment_id", "segment_name")), "segment_id", "left")
+    j = j.join(segment.select("segment_id", "segment_name"), "segment_id", "left")
     return j.groupBy("calendar_year", "calendar_semester", "calendar_quarter", "segment_name").agg(
         F.sum("s").cast(EXACT).alias("total_sales"))
 
@@ -314,8 +313,8 @@ def duplicate_kpi_targets(kpis: DataFrame) -> DataFrame:
 def sales_star(sales: DataFrame, dim_date: DataFrame, country: DataFrame, segment: DataFrame, product: DataFrame,
                sales_person: DataFrame, promotion: DataFrame, product_cost: DataFrame) -> DataFrame:
     """Every sales fact row labelled with all its dimension attributes (left joins)."""
-    out = sales.join(broadcast_if_small(country.select("country_id", "country_name")), "country_id", "left")
-    out = out.join(broadcast_if_small(segment.select("segment_id", "segment_name")), "segment_id", "left")
+    out = sales.join(country.select("country_id", "country_name"), "country_id", "left")
+    out = out.join(segment.select("segment_id", "segment_name"), "segment_id", "left")
     out = out.join(product.select("product_id", "product_name"), "product_id", "left")
     out = out.join(sales_person.select("sales_person_id", full_name("first_name", "last_name").alias("full_name")),
                    "sales_person_id", "left")
@@ -328,8 +327,8 @@ def sales_star(sales: DataFrame, dim_date: DataFrame, country: DataFrame, segmen
 
 def kpi_star(kpi: DataFrame, country: DataFrame, segment: DataFrame, sales_person: DataFrame) -> DataFrame:
     """Every KPI row with country, segment and salesperson names (left joins)."""
-    out = kpi.join(broadcast_if_small(country.select("country_id", "country_name")), "country_id", "left")
-    out = out.join(broadcast_if_small(segment.select("segment_id", "segment_name")), "segment_id", "left")
+    out = kpi.join(country.select("country_id", "country_name"), "country_id", "left")
+    out = out.join(segment.select("segment_id", "segment_name"), "segment_id", "left")
     out = out.join(sales_person.select("sales_person_id", full_name("first_name", "last_name").alias("full_name")),
                    "sales_person_id", "left")
     return out.select("kpi_id", "sales_year", "country_name", "segment_name", "full_name", "kpi")
