@@ -237,9 +237,18 @@ def enrich_sales_lines(lines: DataFrame, orders: DataFrame, sales_regions: DataF
     """
     o = orders.select("sales_order_id", "sales_order_date", "sales_person_id", "sales_region_id",
                       F.lit(True).alias("_order_found"))
-    enriched = lines.join(o, "sales_order_id", "left")
+    return enrich_matched_lines(lines.join(o, "sales_order_id", "left"), sales_regions, product_costs,
+                                dim_product, dim_promotion, dim_date, dim_sales_person)
+
+
+def enrich_matched_lines(matched: DataFrame, sales_regions: DataFrame, product_costs: DataFrame,
+                         dim_product: DataFrame, dim_promotion: DataFrame, dim_date: DataFrame,
+                         dim_sales_person: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Enrich lines already matched to their order (``sales_order_date``,
+    ``sales_person_id``, ``sales_region_id`` and an ``_order_found`` flag that is null
+    when the order is missing).  ``keep`` lists extra columns to carry through."""
     regions = sales_regions.select("sales_region_id", "country_id", "segment_id")
-    enriched = enriched.join(regions, "sales_region_id", "left")
+    enriched = matched.join(regions, "sales_region_id", "left")
     enriched = enriched.join(cost_per_product_country(product_costs), ["product_id", "country_id"], "left")
     enriched = flag_known(enriched, "product_id", dim_product, "product_id", "_product_ok")
     enriched = flag_known(enriched, "promotion_id", dim_promotion, "promotion_id", "_promotion_ok")
@@ -259,7 +268,7 @@ def enrich_sales_lines(lines: DataFrame, orders: DataFrame, sales_regions: DataF
         (F.col("profit").isNull(), "null_profit"),
         (F.col("_in_cal").isNull(), "outside_calendar"),
     )
-    return enriched.select(*FACT_SALES.columns, reason.alias(REASON))
+    return enriched.select(*FACT_SALES.columns, *(keep or []), reason.alias(REASON))
 
 
 def load_sales(enriched: DataFrame, target: DataFrame | None = None) -> LoadResult:
@@ -275,7 +284,7 @@ def load_sales(enriched: DataFrame, target: DataFrame | None = None) -> LoadResu
 
 __all__ = [
     "ACTION", "INSERT", "KEEP", "SAME", "UPDATE", "AlreadyLoaded", "LOOKUP_SPECS", "LoadResult",
-    "SALES_REJECT_REASONS", "cost_per_product_country", "enrich_sales_lines", "first_reason",
+    "SALES_REJECT_REASONS", "cost_per_product_country", "enrich_matched_lines", "enrich_sales_lines", "first_reason",
     "flag_known", "load_kpis", "load_lookup", "load_product_costs", "load_promotions",
     "load_sales", "load_sales_people", "load_sales_regions",
 ]

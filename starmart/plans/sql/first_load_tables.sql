@@ -116,4 +116,45 @@ total_yearly_kpi AS (
   FROM fact_kpi k LEFT JOIN dim_country c ON c.country_id = k.country_id
   LEFT JOIN dim_segment s ON s.segment_id = k.segment_id
   GROUP BY ALL
+),
+stream_version AS (
+  SELECT DISTINCT line_item_id, sales_order_id, line_number, promotion_id, product_id, units_sold, sale_price, landed_at
+  FROM sales_order_line
+),
+stream_matched AS (
+  SELECT v.*, o.sales_order_date, o.sales_person_id, o.sales_region_id, o.landed_at AS order_landed_at
+  FROM stream_version v LEFT JOIN (
+    SELECT v2.line_item_id, v2.landed_at AS line_landed_at, o2.*,
+           row_number() OVER (PARTITION BY v2.line_item_id, v2.landed_at ORDER BY o2.landed_at DESC) AS rn
+    FROM stream_version v2 JOIN sales_order o2 ON o2.sales_order_id = v2.sales_order_id AND o2.landed_at <= v2.landed_at
+  ) o ON o.line_item_id = v.line_item_id AND o.line_landed_at = v.landed_at AND o.rn = 1
+  WHERE o.sales_order_date IS NULL OR o.sales_order_date >= DATE '2001-01-01'
+),
+stream_enriched AS (
+  SELECT m.line_item_id, m.landed_at,
+         CAST(year(m.sales_order_date) * 10000 + month(m.sales_order_date) * 100 + day(m.sales_order_date) AS INTEGER) AS date_order_id,
+         m.sales_order_date, r.country_id, r.segment_id, m.sales_person_id, m.product_id, c.product_cost_id,
+         m.promotion_id, m.sales_order_id, m.line_number, m.units_sold, m.sale_price,
+         CAST(m.sale_price - CAST(m.units_sold AS DECIMAL(5,0)) * c.unit_cost AS DECIMAL(19,4)) AS profit,
+         CASE WHEN m.order_landed_at IS NULL THEN 'missing_order'
+              WHEN m.product_id NOT IN (SELECT product_id FROM dim_product) THEN 'unknown_product'
+              WHEN m.promotion_id IS NOT NULL AND m.promotion_id NOT IN (SELECT promotion_id FROM dim_promotion) THEN 'unknown_promotion'
+              WHEN m.sales_person_id IS NOT NULL AND m.sales_person_id NOT IN (SELECT sales_person_id FROM dim_sales_person) THEN 'unknown_sales_person'
+              WHEN m.units_sold IS NULL OR m.sale_price IS NULL THEN 'null_measure'
+              WHEN c.n IS NULL THEN 'no_cost'
+              WHEN c.n > 1 THEN 'many_costs'
+              WHEN m.sales_order_date > DATE '2030-12-31' THEN 'outside_calendar'
+         END AS reason
+  FROM stream_matched m LEFT JOIN fact_sales_region r ON r.sales_region_id = m.sales_region_id
+  LEFT JOIN cost_pair c ON c.product_id = m.product_id AND c.country_id = r.country_id
+),
+stream_fact_sales AS (
+  SELECT l.line_item_id, l.date_order_id, l.sales_order_date, f.country_id, f.segment_id, l.sales_person_id,
+         l.product_id, l.product_cost_id, l.promotion_id, f.sales_order_id, l.line_number, l.units_sold,
+         l.sale_price, l.profit
+  FROM (SELECT *, row_number() OVER (PARTITION BY line_item_id ORDER BY landed_at DESC) AS rn
+        FROM stream_enriched WHERE reason IS NULL) l
+  JOIN (SELECT *, row_number() OVER (PARTITION BY line_item_id ORDER BY landed_at) AS rn
+        FROM stream_enriched WHERE reason IS NULL) f ON f.line_item_id = l.line_item_id AND f.rn = 1
+  WHERE l.rn = 1
 )

@@ -26,6 +26,8 @@ from starmart.schema import FACT_KPI, FACT_SALES
 from starmart.sources import files
 from starmart.sources.tables import ParquetSource
 from starmart.sources.warehouse import Warehouse
+from starmart.streaming import orders as order_stream
+from starmart.streaming import sales as sales_stream
 
 # The landing time used as "an earlier load": the first load as of this time, then
 # a later load over every row.
@@ -414,3 +416,47 @@ def approx_distinct_products_by_country(spark: SparkSession, source_dir: str) ->
 def approx_sale_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.approx_sale_price_quantiles(t("fact_sales"))
+
+
+# ---------------------------------------------------------------------------
+# Streams (each runs over the landed rows available now, then stops)
+# ---------------------------------------------------------------------------
+
+_streamed: dict[tuple, str] = {}
+
+
+def streamed_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """Master data from the first load, then the order lines of ``source_dir`` loaded
+    as a stream into an empty fact; run once per process and source."""
+    key = (str(source_dir), files.scratch_root(spark))
+    with _lock:
+        root = _streamed.get(key)
+    if root is None:
+        wh = scratch_copy(spark, source_dir)
+        sales_stream.prepare_stream_warehouse(wh)
+        lines = sales_stream.line_stream(spark, source_dir, "sales_order_line.parquet")
+        sales_stream.stream_sales_load(spark, wh, _source(source_dir), lines,
+                                       files.new_scratch_dir(spark, "stream-checkpoint"))
+        with _lock:
+            root = _streamed.setdefault(key, wh.root)
+    return Warehouse(spark, root)
+
+
+def stream_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_stream.streamed_fact(streamed_warehouse(spark, source_dir))
+
+
+def stream_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_stream.streamed_rejects(streamed_warehouse(spark, source_dir))
+
+
+def stream_yearly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_stream.streamed_yearly_sales(streamed_warehouse(spark, source_dir))
+
+
+def stream_weekly_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, files.new_scratch_dir(spark, "order-stream"))
+    order_stream.prepare(wh)
+    orders = order_stream.order_stream(spark, source_dir, "sales_order.parquet")
+    order_stream.stream_weekly_order_counts(wh, orders, files.new_scratch_dir(spark, "order-stream-checkpoint"))
+    return order_stream.weekly_counts(wh)
