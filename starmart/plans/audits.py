@@ -49,32 +49,42 @@ NAME_LENGTH_COLUMNS = {
 }
 
 
-def _row(table: str, rule: str, column: str, count) -> DataFrame:
-    return count.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                        F.lit(column).alias("column_name"), F.col("violations").cast("bigint"))
+def _rows(table: str, counts: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """Turn one single-row aggregate into one row per rule: ``(rule, column, alias)``."""
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
+                 F.col(alias).cast("bigint").alias("violations"))
+        for rule, column, alias in rules])).alias("v")).select("v.*")
 
 
 def table_rule_violations(spec: TableSpec, df: DataFrame, parents: dict[str, DataFrame]) -> list[DataFrame]:
-    """Violation counts of one table's rules, one single-row DataFrame per rule."""
+    """Violation counts of one table's rules.
+
+    Not-null, length and foreign-key rules are counted in one pass over the table
+    (each parent is joined as a key set with a hit flag); keys and unique names each
+    need one grouping."""
     name = spec.name
     out = []
     keyed = df.groupBy(spec.key).agg(F.count(F.lit(1)).alias("n"))
-    out.append(_row(name, "primary_key", spec.key, keyed.agg(
-        F.coalesce(F.sum(F.when(F.col(spec.key).isNull() | (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("violations"))))
+    pk = keyed.agg(F.coalesce(F.sum(F.when(F.col(spec.key).isNull() | (F.col("n") > 1), F.col("n"))),
+                              F.lit(0)).alias("pk"))
+    out.append(_rows(name, pk, [("primary_key", spec.key, "pk")]))
     for column in spec.unique:
         k = name_key(column) if column.endswith("_name") else F.col(column)
         groups = df.where(F.col(column).isNotNull()).groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("n"))
-        out.append(_row(name, "unique", column, groups.agg(
-            F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations"))))
-    checks = [(c, "not_null", F.col(c).isNull()) for c in spec.required]
-    checks += [(c, "length", F.length(c) > spec.lengths[c]) for c in NAME_LENGTH_COLUMNS.get(name, ())]
+        u = groups.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("u"))
+        out.append(_rows(name, u, [("unique", column, "u")]))
+    checks = [("not_null", c, F.col(c).isNull()) for c in spec.required]
+    checks += [("length", c, F.length(c) > spec.lengths[c]) for c in NAME_LENGTH_COLUMNS.get(name, ())]
+    flagged = df
+    for i, fk in enumerate(spec.references):
+        hit = f"_fk{i}"
+        keys = parents[fk.parent].select(F.col(fk.parent_column).alias(f"{hit}_key"), F.lit(True).alias(hit))
+        flagged = flagged.join(keys, F.col(fk.column) == F.col(f"{hit}_key"), "left")
+        checks.append(("foreign_key", fk.column, F.col(fk.column).isNotNull() & F.col(hit).isNull()))
     if checks:
-        counts = df.agg(*[F.count_if(cond).alias(f"{rule}:{c}") for c, rule, cond in checks])
-        for c, rule, _ in checks:
-            out.append(_row(name, rule, c, counts.select(F.col(f"`{rule}:{c}`").alias("violations"))))
-    for fk in spec.references:
-        orphans = check_foreign_key(df.select(fk.column), fk.column, parents[fk.parent], fk.parent_column)
-        out.append(_row(name, "foreign_key", fk.column, orphans.agg(F.count(F.lit(1)).alias("violations"))))
+        counts = flagged.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
+        out.append(_rows(name, counts, [(rule, c, f"c{i}") for i, (rule, c, _) in enumerate(checks)]))
     return out
 
 
