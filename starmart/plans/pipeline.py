@@ -414,48 +414,3 @@ def first_monday_after(ts: dt.datetime) -> dt.datetime:
     day = ts.date() + dt.timedelta(days=1)
     day += dt.timedelta(days=(7 - day.weekday()) % 7)
     return dt.datetime(day.year, day.month, day.day)
-
-
-def catch_up_load(spark: SparkSession, warehouse: Warehouse | str, source: Source | str, *,
-                  floor=DEFAULT_FLOOR, from_date=DEFAULT_FROM_DATE, max_steps: int | None = None) -> Warehouse:
-    """Replay the weekly schedule over the landing history until the warehouse is current.
-
-    Step 0 is the first load as of the first Monday 00:00 UTC after the earliest
-    landing; every following Monday runs the incremental load as of that Monday,
-    until a step is at or after the latest landing.  Each step is published on its
-    own with its time recorded, so a stopped replay resumes at the next step.
-    ``max_steps`` bounds how many steps this call runs (the rest resume later).
-    """
-    wh = _warehouse(spark, warehouse)
-    src = as_source(source)
-    landed = [src.read(spark, n).agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi"))
-              for n in ("sales_order", "sales_order_line")]
-    bounds = landed[0].unionByName(landed[1]).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).collect()[0]
-    first, last = bounds["lo"], bounds["hi"]
-    if first is None:
-        return wh
-    step_time = first_monday_after(first)
-    done = wh.meta().get("catch_up_step") if wh.exists() else None
-    if done is not None:
-        step_time = dt.datetime.fromisoformat(done) + dt.timedelta(days=7)
-    elif not _holds_data(wh):
-        initialise_warehouse(spark, wh, src, floor=floor, from_date=from_date, as_of=step_time,
-                             meta={"catch_up_step": step_time.isoformat()})
-        step_time += dt.timedelta(days=7)
-    else:
-        raise WarehouseNotEmpty(f"{wh.root} holds data that a catch-up replay did not load")
-    ran = 0
-    previous = step_time - dt.timedelta(days=7)
-    while previous < last and (max_steps is None or ran < max_steps):
-        stamp = step_time
-
-        def body(tx: Transaction, stamp=stamp) -> None:
-            _incremental_body(spark, tx, src, floor, None, stamp)
-            tx.set_meta(catch_up_step=stamp.isoformat())
-
-        _run(wh, body)
-        previous = step_time
-        step_time += dt.timedelta(days=7)
-        ran += 1
-    return wh
-

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.layout import cluster
-from starmart.plans import audits, landing, pipeline, reports
+from starmart.plans import audits, landing, pipeline, replay, reports
 from starmart.plans.extract import extract_kpis as _extract_kpis
 from starmart.plans.extract import extract_master_data as _extract_master_data
 from starmart.plans.extract import extract_promotions as _extract_promotions
@@ -238,6 +238,12 @@ def write_clustered_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("fact_sales")
 
 
+def catch_up_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, files.new_scratch_dir(spark, "warehouse-catch-up"))
+    replay.catch_up(spark, wh, _source(source_dir))
+    return wh.read("fact_sales")
+
+
 def sales_load_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = built_warehouse(spark, source_dir, EARLIER_LOAD)
     fact = wh.read("fact_sales")
