@@ -68,6 +68,11 @@ def lookup(df: DataFrame, dim: DataFrame, key: str | list[str], columns: list[st
     return df.join(right, keys, "left")
 
 
+def lookup_composite(df: DataFrame, dim: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """``lookup`` by several key columns (for example product and country)."""
+    return lookup(df, dim, keys, columns)
+
+
 def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, list[str]]]) -> DataFrame:
     """Label a fact with several dimensions by left joins, keeping every fact row."""
     out = fact

@@ -220,6 +220,39 @@ def validate(tx: Transaction, tables: list[str] | None = None, overrides: dict |
     assert_valid(warehouse_violations(tx.read, tables, overrides))
 
 
+def load_date_dimension(spark: SparkSession, warehouse: Warehouse | str, calendar_csv: str | None = None,
+                        start=CALENDAR_START, end=CALENDAR_END) -> Warehouse:
+    """Insert the calendar (from a file, or generated for ``start``..``end``) into
+    ``dim_date``; a day already loaded fails the load."""
+    wh = _warehouse(spark, warehouse)
+
+    def body(tx: Transaction) -> None:
+        if not tx.has("dim_date"):
+            tx.create_empty("dim_date", DIM_DATE.schema)
+        step_calendar(spark, tx, start, end, calendar_csv)
+        validate(tx, ["dim_date"])
+
+    _run(wh, body)
+    return wh
+
+
+def load_lookup_dimensions(spark: SparkSession, warehouse: Warehouse | str, source: Source | str) -> Warehouse:
+    """Insert countries, segments and products; refused rows go to their rejects
+    tables, and an id already loaded fails the load."""
+    wh = _warehouse(spark, warehouse)
+    src = as_source(source)
+
+    def body(tx: Transaction) -> None:
+        for spec in load.LOOKUP_SPECS.values():
+            if not tx.has(spec.name):
+                tx.create_empty(spec.name, spec.schema)
+        step_lookups(spark, tx, src)
+        validate(tx, [spec.name for spec in load.LOOKUP_SPECS.values()])
+
+    _run(wh, body)
+    return wh
+
+
 # ---------------------------------------------------------------------------
 # Load modes
 # ---------------------------------------------------------------------------

@@ -87,6 +87,11 @@ class JdbcSource(Source):
         return spark.read.jdbc(self.url, table, properties=self.properties)
 
 
+def read_source(spark: SparkSession, source: Source | str, name: str, as_of: AsOf = None) -> DataFrame:
+    """Read one operational table by name, typed to its schema."""
+    return as_source(source).read(spark, name, as_of)
+
+
 def as_source(source: Source | str) -> Source:
     return source if isinstance(source, Source) else ParquetSource(source)
 

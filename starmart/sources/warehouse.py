@@ -227,3 +227,47 @@ class Transaction:
         for folder in self.written:
             files.delete_own(self.spark, folder)
         self.written = []
+
+
+# ---------------------------------------------------------------------------
+# Table-level operations, each published as its own version
+# ---------------------------------------------------------------------------
+
+def replace_table(warehouse: Warehouse, name: str, df: DataFrame, schema: T.StructType | None = None) -> int:
+    """Empty table ``name`` and refill it from ``df``; returns the published version."""
+    tx = warehouse.begin()
+    try:
+        tx.replace(name, df, schema)
+        return tx.commit()
+    except BaseException:
+        tx.abandon()
+        raise
+
+
+def append_table(warehouse: Warehouse, name: str, df: DataFrame, key: str | None = None) -> int:
+    """Add the rows of ``df`` to table ``name``.  With ``key``, a key already in the
+    table (or repeated in ``df``) is an error and nothing is written."""
+    tx = warehouse.begin()
+    try:
+        if key is not None and tx.has(name):
+            clash = df.select(key).join(tx.read(name).select(key), key, "left_semi")
+            repeated = df.groupBy(key).count().where(F.col("count") > 1)
+            if clash.limit(1).count() > 0 or repeated.limit(1).count() > 0:
+                raise ValueError(f"{name} would hold a key twice")
+        tx.append(name, df)
+        return tx.commit()
+    except BaseException:
+        tx.abandon()
+        raise
+
+
+def create_warehouse(warehouse: Warehouse, schemas: dict[str, T.StructType], reset: bool = False) -> int:
+    """Publish empty typed tables.  A warehouse that already holds tables is only
+    emptied with ``reset=True`` (earlier folders stay on disk)."""
+    if warehouse.exists() and warehouse.tables() and not reset:
+        raise RuntimeError(f"{warehouse.root} already holds tables; pass reset=True to empty them")
+    tx = warehouse.begin()
+    tx.tables = {}
+    for name, schema in schemas.items():
+        tx.create_empty(name, schema)
+    return tx.commit()
