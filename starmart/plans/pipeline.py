@@ -15,6 +15,7 @@ those years, and validates only the rows it adds or changes.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +89,18 @@ def _stage(tx: Transaction, name: str, df: DataFrame) -> DataFrame:
     return tx.read(name)
 
 
+def run_together(*steps):
+    """Run independent steps as concurrent Spark jobs and return their results.
+
+    Spark schedules jobs from several threads side by side, so small independent
+    loads do not wait for each other; the first failure is raised."""
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 # ---------------------------------------------------------------------------
 # Steps
 # ---------------------------------------------------------------------------
@@ -100,13 +113,13 @@ def create_warehouse(tx: Transaction) -> None:
 
 def step_lookups(spark: SparkSession, tx: Transaction, src: Source, insert_only: bool = True,
                  names=("country", "segment", "product")) -> dict[str, DataFrame]:
-    results = {}
-    for name in names:
+    def one(name: str):
         spec = load.LOOKUP_SPECS[name]
         result = load.load_lookup(src.read(spark, name), spec, _target(tx, spec.name), insert_only=insert_only)
         _write_result(tx, spec.name, result)
-        results[spec.name] = result.table
-    return results
+        return spec.name, result.table
+
+    return dict(run_together(*[lambda n=n: one(n) for n in names]))
 
 
 def step_calendar(spark: SparkSession, tx: Transaction, start=CALENDAR_START, end=CALENDAR_END,
@@ -125,31 +138,39 @@ def step_calendar(spark: SparkSession, tx: Transaction, start=CALENDAR_START, en
 def step_master_data(spark: SparkSession, tx: Transaction, src: Source,
                      names=("sales_person", "sales_region", "product_cost")) -> dict[str, load.LoadResult]:
     """Extract the master snapshots into staging and upsert the chosen targets."""
-    staged = {name: _stage(tx, name, df) for name, df in extract.extract_master_data(spark, src).items()}
+    extracted = extract.extract_master_data(spark, src)
+    staged = dict(run_together(*[lambda n=n, df=df: (n, _stage(tx, n, df)) for n, df in extracted.items()]))
     out = {}
-    if "sales_person" in names:
+
+    def people():
         out["dim_sales_person"] = load.load_sales_people(staged["stage_sales_person"], _target(tx, "dim_sales_person"))
         _write_result(tx, "dim_sales_person", out["dim_sales_person"])
+
+    def costs():
+        out["fact_product_cost"] = load.load_product_costs(
+            staged["stage_product_cost"], tx.read("dim_product"), tx.read("dim_country"),
+            _target(tx, "fact_product_cost"))
+        _write_result(tx, "fact_product_cost", out["fact_product_cost"])
+
+    run_together(*[step for name, step in (("sales_person", people), ("product_cost", costs)) if name in names])
     if "sales_region" in names:
         out["fact_sales_region"] = load.load_sales_regions(
             staged["stage_sales_region"], staged["stage_region"], tx.read("dim_country"),
             tx.read("dim_segment"), tx.read("dim_sales_person"), _target(tx, "fact_sales_region"))
         _write_result(tx, "fact_sales_region", out["fact_sales_region"])
-    if "product_cost" in names:
-        out["fact_product_cost"] = load.load_product_costs(
-            staged["stage_product_cost"], tx.read("dim_product"), tx.read("dim_country"),
-            _target(tx, "fact_product_cost"))
-        _write_result(tx, "fact_product_cost", out["fact_product_cost"])
     return out
 
 
 def step_yearly_data(spark: SparkSession, tx: Transaction, src: Source, start_year: int) -> None:
     """Stage and upsert promotions and KPIs from ``start_year`` on."""
-    promotions = _stage(tx, "stage_promotion", extract.extract_promotions(spark, src, start_year))
-    kpis = _stage(tx, "stage_kpi", extract.extract_kpis(spark, src, start_year))
-    _write_result(tx, "dim_promotion", load.load_promotions(promotions, tx.read("dim_product"), _target(tx, "dim_promotion")))
-    _write_result(tx, "fact_kpi", load.load_kpis(kpis, tx.read("fact_sales_region"), tx.read("dim_sales_person"),
-                                                 _target(tx, "fact_kpi")))
+    promotions, kpis = run_together(
+        lambda: _stage(tx, "stage_promotion", extract.extract_promotions(spark, src, start_year)),
+        lambda: _stage(tx, "stage_kpi", extract.extract_kpis(spark, src, start_year)))
+    run_together(
+        lambda: _write_result(tx, "dim_promotion", load.load_promotions(
+            promotions, tx.read("dim_product"), _target(tx, "dim_promotion"))),
+        lambda: _write_result(tx, "fact_kpi", load.load_kpis(
+            kpis, tx.read("fact_sales_region"), tx.read("dim_sales_person"), _target(tx, "fact_kpi"))))
 
 
 def sales_cursor(read_years, years: list[int], floor) -> dt.date:
@@ -275,8 +296,8 @@ def initialise_warehouse(spark: SparkSession, warehouse: Warehouse | str, source
 
     def body(tx: Transaction) -> None:
         create_warehouse(tx)
-        step_lookups(spark, tx, src)
-        step_calendar(spark, tx, calendar_start, calendar_end, calendar_csv)
+        run_together(lambda: step_lookups(spark, tx, src),
+                     lambda: step_calendar(spark, tx, calendar_start, calendar_end, calendar_csv))
         step_master_data(spark, tx, src)
         step_yearly_data(spark, tx, src, _date(from_date).year)
         cursor = _date(reload_from) or sales_cursor(tx.read_years_fn("fact_sales"), tx.years("fact_sales"), floor)
