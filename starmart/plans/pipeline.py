@@ -464,7 +464,8 @@ def refresh_master_data(spark: SparkSession, warehouse: Warehouse | str, source:
 # ---------------------------------------------------------------------------
 
 def first_monday_after(ts: dt.datetime) -> dt.datetime:
-    """The first Monday 00:00 strictly after ``ts``."""
-    day = ts.date() + dt.timedelta(days=1)
+    """The first Monday 00:00 UTC strictly after ``ts`` (a time without a zone is UTC)."""
+    utc = ts.replace(tzinfo=dt.timezone.utc) if ts.tzinfo is None else ts.astimezone(dt.timezone.utc)
+    day = utc.date() + dt.timedelta(days=1)
     day += dt.timedelta(days=(7 - day.weekday()) % 7)
-    return dt.datetime(day.year, day.month, day.day)
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)

@@ -11,6 +11,7 @@ first load runs once per source and point in time.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from starmart.streaming import sales as sales_stream
 
 # The landing time used as "an earlier load": the first load as of this time, then
 # a later load over every row.
-EARLIER_LOAD = dt.datetime(2016, 1, 1)
+EARLIER_LOAD = dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc)
 EXAMPLE_START_YEAR = 2015
 EXAMPLE_START_DATE = dt.date(2016, 1, 1)
 EXAMPLE_RELOAD_FROM = dt.date(2015, 1, 1)
@@ -47,6 +48,17 @@ def _source(source_dir: str) -> ParquetSource:
     return ParquetSource(source_dir)
 
 
+def job(fn):
+    """Mark a runnable job: it runs with the session in UTC, the zone in which
+    landing times, order dates and week boundaries are defined."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, source_dir: str, *args, **kwargs) -> DataFrame:
+        if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        return fn(spark, source_dir, *args, **kwargs)
+    return run
+
+
 def built_warehouse(spark: SparkSession, source_dir: str, as_of=None) -> Warehouse:
     """The warehouse the first load builds from ``source_dir`` (as of a time), built
     once per process into the checkpoint folder."""
@@ -74,54 +86,67 @@ def _tables(spark: SparkSession, source_dir: str):
 # Source audits and landing analyses
 # ---------------------------------------------------------------------------
 
+@job
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.check_source_primary_keys(spark, _source(source_dir))
 
 
+@job
 def check_unique_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.check_unique_names(spark, _source(source_dir))
 
 
+@job
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.check_source_not_null(spark, _source(source_dir))
 
 
+@job
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.check_source_foreign_keys(spark, _source(source_dir))
 
 
+@job
 def check_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.check_source_domains(spark, _source(source_dir))
 
 
+@job
 def latest_source_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.latest_source_versions(spark, _source(source_dir))
 
 
+@job
 def conform_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.conform_source_rows(spark, _source(source_dir))
 
 
+@job
 def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.orders_without_lines(spark, _source(source_dir))
 
 
+@job
 def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.calendar_coverage(spark, _source(source_dir))
 
 
+@job
 def late_arriving_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.late_arriving_orders(spark, _source(source_dir))
 
 
+@job
 def order_line_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.order_line_profit(spark, _source(source_dir))
 
 
+@job
 def duplicate_kpi_targets(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.duplicate_kpi_targets(_source(source_dir).read(spark, "sales_kpi"))
 
 
+@job
 def product_cost_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.product_cost_spread(_source(source_dir).read(spark, "product_cost"))
 
@@ -139,19 +164,23 @@ def _staged(spark: SparkSession, staged: dict[str, DataFrame], returned: str) ->
     return wh.read(returned)
 
 
+@job
 def extract_master_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return _staged(spark, _extract_master_data(spark, _source(source_dir)), "stage_sales_person")
 
 
+@job
 def extract_promotions(spark: SparkSession, source_dir: str) -> DataFrame:
     return _staged(spark, {"stage_promotion": _extract_promotions(spark, _source(source_dir), EXAMPLE_START_YEAR)},
                    "stage_promotion")
 
 
+@job
 def extract_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return _staged(spark, {"stage_kpi": _extract_kpis(spark, _source(source_dir), EXAMPLE_START_YEAR)}, "stage_kpi")
 
 
+@job
 def extract_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     orders, lines = _extract_sales(spark, _source(source_dir), EXAMPLE_START_DATE)
     return _staged(spark, {"stage_sales_order": orders, "stage_sales_order_line": lines}, "stage_sales_order_line")
@@ -161,10 +190,12 @@ def extract_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 # Loads and load modes
 # ---------------------------------------------------------------------------
 
+@job
 def initialise_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return built_warehouse(spark, source_dir).read("fact_sales")
 
 
+@job
 def load_lookup_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = built_warehouse(spark, source_dir)
     parts = [wh.read(t).select(F.lit(d).alias("dimension"), F.col(k).alias("id"), F.col(n).alias("name"))
@@ -174,60 +205,72 @@ def load_lookup_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+@job
 def load_sales_people(spark: SparkSession, source_dir: str) -> DataFrame:
     return built_warehouse(spark, source_dir).read("dim_sales_person")
 
 
+@job
 def load_promotions(spark: SparkSession, source_dir: str) -> DataFrame:
     return built_warehouse(spark, source_dir).read("dim_promotion")
 
 
+@job
 def load_sales_regions(spark: SparkSession, source_dir: str) -> DataFrame:
     return built_warehouse(spark, source_dir).read("fact_sales_region")
 
 
+@job
 def load_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return built_warehouse(spark, source_dir).read("fact_kpi")
 
 
+@job
 def load_product_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     return built_warehouse(spark, source_dir).read("fact_product_cost")
 
 
+@job
 def load_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return built_warehouse(spark, source_dir).read("fact_sales")
 
 
+@job
 def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = scratch_copy(spark, source_dir, EARLIER_LOAD)
     pipeline.incremental_sales_load(spark, wh, _source(source_dir))
     return wh.read("fact_sales")
 
 
+@job
 def reload_sales_window(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = scratch_copy(spark, source_dir, EARLIER_LOAD)
     pipeline.reload_sales_window(spark, wh, _source(source_dir), EXAMPLE_RELOAD_FROM)
     return wh.read("fact_sales")
 
 
+@job
 def rebuild_from_year(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = scratch_copy(spark, source_dir)
     pipeline.rebuild_from_year(spark, wh, _source(source_dir), EXAMPLE_REBUILD_FROM)
     return wh.read("fact_kpi")
 
 
+@job
 def run_load(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, files.new_scratch_dir(spark, "warehouse-run"))
     pipeline.run_load(spark, wh, _source(source_dir), method=" Incremental ")
     return wh.read("fact_sales")
 
 
+@job
 def refresh_master_data(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = scratch_copy(spark, source_dir)
     return pipeline.refresh_master_data(spark, wh, _source(source_dir), pipeline.REFRESHABLE,
                                         calendar_end=REFRESH_CALENDAR_END)
 
 
+@job
 def write_clustered_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = scratch_copy(spark, source_dir)
     tx = wh.begin()
@@ -238,12 +281,14 @@ def write_clustered_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("fact_sales")
 
 
+@job
 def catch_up_load(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, files.new_scratch_dir(spark, "warehouse-catch-up"))
     replay.catch_up(spark, wh, _source(source_dir))
     return wh.read("fact_sales")
 
 
+@job
 def sales_load_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = built_warehouse(spark, source_dir, EARLIER_LOAD)
     fact = wh.read("fact_sales")
@@ -251,20 +296,24 @@ def sales_load_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.count(F.lit(1)).cast("bigint").alias("fact_lines"))
 
 
+@job
 def new_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.new_sales_lines(spark, built_warehouse(spark, source_dir, EARLIER_LOAD), _source(source_dir))
 
 
+@job
 def changed_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.changed_sales_lines(spark, built_warehouse(spark, source_dir, EARLIER_LOAD), _source(source_dir))
 
 
+@job
 def stale_country_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = scratch_copy(spark, source_dir, EARLIER_LOAD)
     pipeline.incremental_sales_load(spark, wh, _source(source_dir))
     return landing.stale_country_lines(spark, wh.read("fact_sales"), _source(source_dir))
 
 
+@job
 def quarantine_source_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = scratch_copy(spark, source_dir)
     tx = wh.begin()
@@ -273,10 +322,12 @@ def quarantine_source_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("quarantine_sales_lines")
 
 
+@job
 def source_fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.source_fact_reconciliation(spark, built_warehouse(spark, source_dir), _source(source_dir))
 
 
+@job
 def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = built_warehouse(spark, source_dir)
     counts = audits.warehouse_violations(wh.read)
@@ -284,6 +335,7 @@ def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts
 
 
+@job
 def register_views(spark: SparkSession, source_dir: str) -> DataFrame:
     from starmart.plans.views import register_views as _register
     return _register(spark, built_warehouse(spark, source_dir))
@@ -293,16 +345,19 @@ def register_views(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reports over the warehouse
 # ---------------------------------------------------------------------------
 
+@job
 def total_yearly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.total_yearly_sales(t("fact_sales"), t("dim_country"), t("dim_segment"))
 
 
+@job
 def total_yearly_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.total_yearly_kpi(t("fact_kpi"), t("dim_country"), t("dim_segment"))
 
 
+@job
 def yearly_sales_vs_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.yearly_sales_vs_kpi(
@@ -310,91 +365,109 @@ def yearly_sales_vs_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
         reports.total_yearly_kpi(t("fact_kpi"), t("dim_country"), t("dim_segment")))
 
 
+@job
 def yearly_profit_by_country_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.yearly_profit_by_country_segment(t("fact_sales"), t("dim_country"), t("dim_segment"))
 
 
+@job
 def year_over_year_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.year_over_year_growth(reports.total_yearly_sales(t("fact_sales"), t("dim_country"), t("dim_segment")))
 
 
+@job
 def yearly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.yearly_sales_forecast(reports.total_yearly_sales(t("fact_sales"), t("dim_country"), t("dim_segment")))
 
 
+@job
 def salesperson_kpi_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.salesperson_kpi_attainment(t("fact_sales"), t("fact_kpi"), t("dim_sales_person"))
 
 
+@job
 def top_products_by_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.top_products_by_profit(t("fact_sales"), t("dim_product"))
 
 
+@job
 def top_salespeople_by_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.top_salespeople_by_sales(t("fact_sales"))
 
 
+@job
 def running_yearly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.running_yearly_sales(t("fact_sales"))
 
 
+@job
 def sales_subtotals_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.sales_subtotals_rollup(t("fact_sales"))
 
 
+@job
 def sales_by_year_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.sales_by_year_pivot(t("fact_sales"))
 
 
+@job
 def promotion_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.promotion_uplift(t("fact_sales"), t("dim_promotion"))
 
 
+@job
 def negative_profit_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.negative_profit_lines(t("fact_sales"))
 
 
+@job
 def product_margin_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.product_margin_summary(t("fact_sales"), t("dim_product"))
 
 
+@job
 def price_outlier_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.price_outlier_lines(t("fact_sales"))
 
 
+@job
 def missing_year_targets(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.missing_year_targets(t("fact_sales"), t("fact_kpi"), t("dim_promotion"))
 
 
+@job
 def monthly_sales_by_language(spark: SparkSession, source_dir: str, language: str = "spanish") -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.monthly_sales_by_language(t("fact_sales"), t("dim_date"), t("dim_country"), language)
 
 
+@job
 def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.sales_by_weekday(t("fact_sales"), t("dim_date"))
 
 
+@job
 def quarterly_semester_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.quarterly_semester_sales(t("fact_sales"), t("dim_date"), t("dim_segment"))
 
 
+@job
 def sales_star_export(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     star = reports.sales_star(t("fact_sales"), t("dim_date"), t("dim_country"), t("dim_segment"), t("dim_product"),
@@ -404,21 +477,25 @@ def sales_star_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*star.columns)
 
 
+@job
 def kpi_star_export(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.kpi_star(t("fact_kpi"), t("dim_country"), t("dim_segment"), t("dim_sales_person"))
 
 
+@job
 def sample_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.sample_sales_lines(t("fact_sales"), 0.01, SAMPLE_SEED)
 
 
+@job
 def approx_distinct_products_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.approx_distinct_products_by_country(t("fact_sales"))
 
 
+@job
 def approx_sale_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     _, t = _tables(spark, source_dir)
     return reports.approx_sale_price_quantiles(t("fact_sales"))
@@ -448,18 +525,22 @@ def streamed_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(spark, root)
 
 
+@job
 def stream_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_stream.streamed_fact(streamed_warehouse(spark, source_dir))
 
 
+@job
 def stream_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_stream.streamed_rejects(streamed_warehouse(spark, source_dir))
 
 
+@job
 def stream_yearly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_stream.streamed_yearly_sales(streamed_warehouse(spark, source_dir))
 
 
+@job
 def stream_weekly_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, files.new_scratch_dir(spark, "order-stream"))
     order_stream.prepare(wh)

@@ -97,9 +97,9 @@ def as_source(source: Source | str) -> Source:
 
 
 def as_of_timestamp(value: AsOf) -> dt.datetime:
-    if isinstance(value, dt.datetime):
-        return value
-    return dt.datetime.fromisoformat(str(value))
+    """A point in time as an aware UTC datetime; a time without a zone is UTC."""
+    t = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+    return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t.astimezone(dt.timezone.utc)
 
 
 def current_versions(df: DataFrame, key: str, order_column: str = LANDED_AT) -> DataFrame:
