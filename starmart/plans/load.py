@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import date_key, line_profit, name_key
@@ -114,10 +114,14 @@ def load_lookup(stage: DataFrame, spec: TableSpec, target: DataFrame | None = No
     if target is not None:
         resident = target.select(key, name).join(staged.select(key), key, "left_anti")
         candidates = candidates.unionByName(resident.withColumn("_rank0", F.lit(0)))
-    order = Window.partitionBy(name_key(name)).orderBy("_rank0", key)
-    ranked = candidates.withColumn("_pos", F.row_number().over(order)).where(F.col("_rank0") == 1)
-    kept = ranked.where(F.col("_pos") == 1).drop("_rank0", "_pos")
-    duplicates = ranked.where(F.col("_pos") > 1).select(key, name, F.lit("duplicate_name").alias(REASON))
+    # The winner of each name is the resident row, else the lowest id: a map-side
+    # aggregate per name, so a name shared by many rows is never ranked in one task.
+    candidates = candidates.withColumn("_name_key", name_key(name))
+    winners = candidates.groupBy("_name_key").agg(F.min(F.struct("_rank0", key)).alias("_win"))
+    judged = candidates.where(F.col("_rank0") == 1).join(winners, "_name_key")
+    is_winner = (F.col("_win._rank0") == 1) & (F.col(f"_win.{key}") == F.col(key))
+    kept = judged.where(is_winner).select(key, name)
+    duplicates = judged.where(~is_winner).select(key, name, F.lit("duplicate_name").alias(REASON))
     return LoadResult(merge_into(target, kept, spec), bad.unionByName(duplicates))
 
 

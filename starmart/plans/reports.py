@@ -143,14 +143,18 @@ def top_products_by_profit(sales: DataFrame, product: DataFrame, top: int = 10)
 
 
 def top_salespeople_by_sales(sales: DataFrame, top: int = 20) -> DataFrame:
-    """Salespeople ranked by yearly sales (dense rank), with their share of the year."""
-    per = sales.groupBy(calendar_year("sales_order_date").alias("calendar_year"), "sales_person_id").agg(
-        F.sum("sale_price").alias("total_sales"))
-    year_total = Window.partitionBy("calendar_year")
-    ranked = (per.withColumn("year_sales", F.sum("total_sales").over(year_total))
-              .where(F.col("sales_person_id").isNotNull())
-              .withColumn("rank", F.dense_rank().over(Window.partitionBy("calendar_year").orderBy(F.col("total_sales").desc()))))
-    return ranked.where(F.col("rank") <= top).select(
+    """Salespeople ranked by yearly sales (dense rank), with their share of the year.
+
+    Year totals are a grouped aggregate joined back (one row per year), and the rank
+    filter lets Spark keep only the top rows of each year before the shuffle."""
+    year = calendar_year("sales_order_date").alias("calendar_year")
+    per = sales.groupBy(year, "sales_person_id").agg(F.sum("sale_price").alias("total_sales"))
+    years = sales.groupBy(calendar_year("sales_order_date").alias("calendar_year")).agg(
+        F.sum("sale_price").alias("year_sales"))
+    order = Window.partitionBy("calendar_year").orderBy(F.col("total_sales").desc())
+    ranked = (per.where(F.col("sales_person_id").isNotNull())
+              .withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= top))
+    return ranked.join(years, "calendar_year").select(
         "calendar_year", "sales_person_id", F.col("total_sales").cast(EXACT).alias("total_sales"),
         F.col("rank").cast("int"), ratio("total_sales", "year_sales").alias("share"))
 
