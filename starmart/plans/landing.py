@@ -203,3 +203,18 @@ def source_fact_reconciliation(spark: SparkSession, wh: Warehouse, source: Sourc
         F.coalesce("fact_lines", zero).cast("bigint").alias("fact_lines"),
         F.coalesce("fact_sales", zero.cast("decimal(38,4)")).cast("decimal(38,4)").alias("fact_sales"),
         F.coalesce("rejected_lines", zero).cast("bigint").alias("rejected_lines"))
+
+
+def rejected_lines_by_reason(spark: SparkSession, wh: Warehouse, source: Source | str, floor=FLOOR) -> DataFrame:
+    """Refused lines of the first load per reason and order year, with the sales
+    they carry (refused prices that are null add nothing)."""
+    src = as_source(source)
+    orders = read_current(spark, src, "sales_order").where(F.col("sales_order_date") >= F.lit(floor)).select(
+        "sales_order_id", "sales_order_date")
+    lines = read_current(spark, src, "sales_order_line").select("line_item_id", "sale_price")
+    refused = wh.read("rejected_fact_sales").where(F.col("load_id") == F.lit(_first_load_id(wh))).select(
+        "line_item_id", "sales_order_id", REASON)
+    j = refused.join(orders, "sales_order_id").join(lines, "line_item_id")
+    return j.groupBy(REASON, calendar_year("sales_order_date").alias("calendar_year")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum("sale_price"), F.lit(0)).cast("decimal(38,4)").alias("refused_sales"))

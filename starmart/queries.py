@@ -281,11 +281,35 @@ def write_clustered_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("fact_sales")
 
 
+_replayed: dict[tuple, str] = {}
+
+
+def replayed_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse the weekly catch-up builds from ``source_dir``; once per process."""
+    key = (str(source_dir), files.scratch_root(spark))
+    with _lock:
+        root = _replayed.get(key)
+        if root is None:
+            root = files.new_scratch_dir(spark, "warehouse-catch-up")
+            replay.catch_up(spark, Warehouse(spark, root), _source(source_dir))
+            _replayed[key] = root
+    return Warehouse(spark, root)
+
+
 @job
 def catch_up_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = Warehouse(spark, files.new_scratch_dir(spark, "warehouse-catch-up"))
-    replay.catch_up(spark, wh, _source(source_dir))
-    return wh.read("fact_sales")
+    return replayed_warehouse(spark, source_dir).read("fact_sales")
+
+
+@job
+def weekly_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines each weekly step of the catch-up refused: step time, line, order, reason."""
+    return replayed_warehouse(spark, source_dir).read(replay.REJECTS)
+
+
+@job
+def rejected_lines_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.rejected_lines_by_reason(spark, built_warehouse(spark, source_dir), _source(source_dir))
 
 
 @job
