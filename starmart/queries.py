@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import hashlib
 import threading
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +25,10 @@ from starmart.plans.extract import extract_kpis as _extract_kpis
 from starmart.plans.extract import extract_master_data as _extract_master_data
 from starmart.plans.extract import extract_promotions as _extract_promotions
 from starmart.plans.extract import extract_sales as _extract_sales
-from starmart.schema import FACT_KPI, FACT_SALES
+from starmart.schema import FACT_KPI, FACT_SALES, SOURCE_SCHEMAS
 from starmart.sources import files
 from starmart.sources.tables import ParquetSource
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import PublishConflict, Warehouse
 from starmart.streaming import orders as order_stream
 from starmart.streaming import sales as sales_stream
 
@@ -59,15 +61,41 @@ def job(fn):
     return run
 
 
+def _code_fingerprint() -> str:
+    digest = hashlib.sha256()
+    for path in sorted(Path(__file__).resolve().parent.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
+def _build_key(spark: SparkSession, source_dir: str, as_of) -> str:
+    """Names what a build depends on: this code, the source files and the time."""
+    digest = hashlib.sha256(_code_fingerprint().encode())
+    digest.update(str(as_of).encode())
+    for name in SOURCE_SCHEMAS:
+        digest.update(f"{name}:{files.status(spark, f'{source_dir.rstrip(chr(47))}/{name}.parquet')}".encode())
+    return digest.hexdigest()[:24]
+
+
 def built_warehouse(spark: SparkSession, source_dir: str, as_of=None) -> Warehouse:
-    """The warehouse the first load builds from ``source_dir`` (as of a time), built
-    once per process into the checkpoint folder."""
+    """The warehouse the first load builds from ``source_dir`` (as of a time).
+
+    It is built once into the checkpoint folder under a name derived from the code,
+    the source files and the time, so later jobs (in this process or another that
+    shares the folder) read it instead of loading again.  Two builders racing for one
+    name both load; the second to publish drops its own folders and reads the first."""
     key = (str(source_dir), None if as_of is None else str(as_of), files.scratch_root(spark))
     with _lock:
         root = _built.get(key)
         if root is None:
-            root = files.new_scratch_dir(spark, "warehouse")
-            pipeline.initialise_warehouse(spark, root, _source(source_dir), as_of=as_of)
+            root = f"{files.scratch_root(spark)}/warehouses/{_build_key(spark, source_dir, as_of)}"
+            wh = Warehouse(spark, root)
+            if not (wh.exists() and wh.meta().get("last_load") == "initialise"):
+                try:
+                    pipeline.initialise_warehouse(spark, wh, _source(source_dir), as_of=as_of)
+                except (PublishConflict, pipeline.WarehouseNotEmpty):
+                    if not wh.exists():
+                        raise
             _built[key] = root
     return Warehouse(spark, root)
 

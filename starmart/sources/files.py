@@ -76,18 +76,29 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` must name a folder every executor can reach.
-    Only a local-mode session without one gets a fresh local folder, as tests need.
+    Only a local-mode session without one gets a local folder (one per user, so
+    separate local processes can share what they build).
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
-        root = tempfile.mkdtemp(prefix="starmart-")
+        root = os.path.join(tempfile.gettempdir(), f"starmart-scratch-{os.getuid()}")
+        os.makedirs(root, exist_ok=True)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def status(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """``(length, modification time)`` of a file, or None when it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return None
+    st = fs.getFileStatus(p)
+    return int(st.getLen()), int(st.getModificationTime())
+
+
 def new_scratch_dir(spark: SparkSession, label: str) -> str:
     """A folder name under the scratch root that no other run uses."""
     return f"{scratch_root(spark)}/{label}-{os.getpid()}-{uuid.uuid4().hex[:12]}"
