@@ -50,13 +50,21 @@ def _source(source_dir: str) -> ParquetSource:
     return ParquetSource(source_dir)
 
 
+REQUIRED_CONF = {
+    # Landing times, order dates and week boundaries are defined in UTC.
+    "spark.sql.session.timeZone": "UTC",
+    # A value that does not fit its type fails the job instead of becoming null.
+    "spark.sql.ansi.enabled": "true",
+}
+
+
 def job(fn):
-    """Mark a runnable job: it runs with the session in UTC, the zone in which
-    landing times, order dates and week boundaries are defined."""
+    """Mark a runnable job: it runs with the settings its results depend on."""
     @functools.wraps(fn)
     def run(spark: SparkSession, source_dir: str, *args, **kwargs) -> DataFrame:
-        if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        for key, value in REQUIRED_CONF.items():
+            if str(spark.conf.get(key)).lower() != value.lower():
+                spark.conf.set(key, value)
         return fn(spark, source_dir, *args, **kwargs)
     return run
 
