@@ -251,9 +251,13 @@ def enrich_matched_lines(matched: DataFrame, sales_regions: DataFrame, product_c
     """Enrich lines already matched to their order (``sales_order_date``,
     ``sales_person_id``, ``sales_region_id`` and an ``_order_found`` flag that is null
     when the order is missing).  ``keep`` lists extra columns to carry through."""
-    regions = sales_regions.select("sales_region_id", "country_id", "segment_id")
+    # Only the assignments and products of these lines matter; narrowing the master
+    # tables first keeps a small load from aggregating every cost row.
+    regions = sales_regions.select("sales_region_id", "country_id", "segment_id").join(
+        matched.select("sales_region_id").distinct(), "sales_region_id", "left_semi")
     enriched = matched.join(regions, "sales_region_id", "left")
-    enriched = enriched.join(cost_per_product_country(product_costs), ["product_id", "country_id"], "left")
+    costs = product_costs.join(matched.select("product_id").distinct(), "product_id", "left_semi")
+    enriched = enriched.join(cost_per_product_country(costs), ["product_id", "country_id"], "left")
     enriched = flag_known(enriched, "product_id", dim_product, "product_id", "_product_ok")
     enriched = flag_known(enriched, "promotion_id", dim_promotion, "promotion_id", "_promotion_ok")
     enriched = flag_known(enriched, "sales_person_id", dim_sales_person, "sales_person_id", "_person_ok")

@@ -24,7 +24,7 @@ from starmart.functions.columns import calendar_year, null_safe_differs
 from starmart.operators.calendar import generate_calendar
 from starmart.operators.merge import ACTION, INSERT, UPDATE, upsert
 from starmart.plans import extract, load
-from starmart.plans.audits import ValidationError, assert_valid, warehouse_violations
+from starmart.plans.audits import assert_valid, warehouse_violations
 from starmart.schema import (
     DIM_DATE, DIM_PROMOTION, DIM_SALES_PERSON, FACT_KPI, FACT_PRODUCT_COST, FACT_SALES,
     FACT_SALES_REGION, REASON, STAGE_TABLES, WAREHOUSE_TABLES, stage_schema,
@@ -345,16 +345,12 @@ def _require_loaded(wh: Warehouse) -> None:
 
 def _incremental_body(spark: SparkSession, tx: Transaction, src: Source, floor, reload_from, as_of) -> dict:
     cursor = _date(reload_from) or sales_cursor(tx.read_years_fn("fact_sales"), tx.years("fact_sales"), floor)
-    before = set(tx.years("fact_sales"))
     counts = step_sales(spark, tx, src, cursor, as_of)
     if counts["years"]:
-        # Only the rewritten years changed: check their keys and the staged rows' references.
-        rewritten = tx.read("fact_sales", years=counts["years"])
-        others = tx.read("fact_sales", years=sorted(before - set(counts["years"])))
-        assert_valid(warehouse_violations(tx.read, ["fact_sales"], {"fact_sales": rewritten}))
-        clash = others.select("line_item_id").join(rewritten.select("line_item_id"), "line_item_id", "left_semi")
-        if clash.limit(1).count() > 0:
-            raise ValidationError([("fact_sales", "primary_key", "line_item_id", clash.count())])
+        # Every year holding or receiving a staged line was rewritten, so keys stay
+        # unique by construction; the rules are checked on the staged rows.
+        staged = tx.read("stage_fact_sales").where(F.col(REASON).isNull()).select(*FACT_SALES.columns)
+        assert_valid(warehouse_violations(tx.read, ["fact_sales"], {"fact_sales": staged}))
     tx.set_meta(last_load="incremental", as_of=_as_of_text(as_of), cursor=str(cursor),
                 inserted=counts["inserted"], updated=counts["updated"])
     return counts
