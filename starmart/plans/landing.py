@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import calendar_year, date_key, line_profit_exact, null_safe_differs
+from starmart.functions.columns import calendar_year, line_profit_exact, null_safe_differs
 from starmart.plans import extract, load
-from starmart.schema import FACT_SALES, LANDED_AT, REASON, SOURCE_KEYS
-from starmart.sources.tables import AsOf, Source, as_source, current_versions, first_versions, read_current
+from starmart.schema import LANDED_AT, REASON
+from starmart.sources.tables import AsOf, Source, as_source, first_versions, read_current
 from starmart.sources.warehouse import Warehouse
 
 FLOOR = dt.date(2001, 1, 1)

@@ -25,10 +25,7 @@ from starmart.operators.calendar import generate_calendar
 from starmart.operators.merge import ACTION, INSERT, UPDATE, upsert
 from starmart.plans import extract, load
 from starmart.plans.audits import assert_valid, warehouse_violations
-from starmart.schema import (
-    DIM_DATE, DIM_PROMOTION, DIM_SALES_PERSON, FACT_KPI, FACT_PRODUCT_COST, FACT_SALES,
-    FACT_SALES_REGION, REASON, STAGE_TABLES, WAREHOUSE_TABLES, stage_schema,
-)
+from starmart.schema import DIM_DATE, FACT_SALES, REASON, STAGE_TABLES, WAREHOUSE_TABLES, stage_schema
 from starmart.sources.tables import AsOf, Source, as_of_timestamp, as_source, read_delimited
 from starmart.sources.warehouse import Transaction, Warehouse
 

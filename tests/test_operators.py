@@ -8,7 +8,6 @@ import statistics
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from starmart.functions.columns import date_key, line_profit, name_key, week_start
 from starmart.operators import constraints
