@@ -117,3 +117,16 @@ def test_sales_lines_that_fail_are_refused_not_loaded(spark):
     assert fact.join(refused, "line_item_id").count() == 0
     assert refused.count() > 0
     assert wh.read("fact_sales").where(F.col("profit").isNull() | F.col("units_sold").isNull()).count() == 0
+
+
+def test_report_views_follow_the_registered_tables(spark, tmp_path):
+    from starmart.plans.views import register_views
+    source = write_source(str(tmp_path / "src"), {**MASTER, "sales_order": [(1, "SO1", "2016-01-04", 1, 10, "2016-01-05T00:00:00")],
+                                                  "sales_order_line": [(1, 1, 1, 0, 1, 2, 10, "2016-01-05T00:00:00")]})
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    pipeline.initialise_warehouse(spark, wh, source)
+    counts = {r["name"]: r["rows"] for r in register_views(spark, wh).collect()}
+    assert counts["fact_sales"] == 1 and counts["total_yearly_sales"] == 1
+    assert spark.sql("SELECT total_yearly_sales FROM total_yearly_sales").first()[0] == 10
+    spark.createDataFrame([], wh.read("fact_sales").schema).createOrReplaceTempView("fact_sales")
+    assert spark.sql("SELECT * FROM total_yearly_sales").count() == 0
