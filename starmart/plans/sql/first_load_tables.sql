@@ -1,6 +1,6 @@
 -- The warehouse tables a first load builds from the source tables (floor and
 -- from_date 2001-01-01, calendar 2001-01-01 to 2030-12-31), stated as plain SQL
--- common table expressions.  Each report oracle is "WITH" + this + its SELECT.
+-- common table expressions.  Each query statement is "WITH" + this + its SELECT.
 src_order AS (
   SELECT sales_order_id, sales_order_number, sales_order_date, sales_person_id, sales_region_id FROM (
     SELECT *, row_number() OVER (PARTITION BY sales_order_id ORDER BY landed_at DESC) AS rn FROM sales_order)
