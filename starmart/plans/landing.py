@@ -61,24 +61,38 @@ def calendar_coverage(spark: SparkSession, source: Source | str, start=dt.date(2
     return outside.groupBy("sales_order_date").agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
 
 
+def latest_value_before(events: DataFrame, time_col: str, value_col: str, buckets: int = 64) -> DataFrame:
+    """For each distinct ``time_col``, the largest ``value_col`` among rows with a
+    strictly earlier time: ``time_col, before``.
+
+    The running maximum is split over balanced ranges of time: distinct times are cut
+    into ``buckets`` ranges at sampled quantiles, each range keeps a running maximum
+    of its own, and a small prefix over the range maxima supplies what came before.
+    Many rows sharing one time are reduced to one row first, so no range is skewed."""
+    per_time = events.groupBy(time_col).agg(F.max(value_col).alias("_m")).withColumn(
+        "_t", F.unix_micros(F.col(time_col)))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = per_time.agg(F.percentile_approx("_t", probs, 10000).alias("q")).collect()[0]["q"] or []
+    edges = F.array(*[F.lit(int(c)) for c in sorted(set(cuts))]) if cuts else F.array().cast("array<bigint>")
+    per_time = per_time.withColumn("_b", F.size(F.filter(edges, lambda e: e <= F.col("_t"))))
+    ranges = per_time.groupBy("_b").agg(F.max("_m").alias("_range_max"))
+    earlier_ranges = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("_b", F.max("_range_max").over(earlier_ranges).alias("_before_range"))
+    earlier_times = Window.partitionBy("_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
+    per_time = per_time.withColumn("_within", F.max("_m").over(earlier_times)).join(ranges, "_b")
+    return per_time.select(time_col, F.greatest("_before_range", "_within").alias("before"))
+
+
 def late_arriving_orders(spark: SparkSession, source: Source | str) -> DataFrame:
     """Orders whose first version landed after an order with a later date had landed.
 
-    The latest order date landed strictly before each order is a prefix maximum over
-    landing time.  It is computed per landing day (a small table with one row per
-    day) plus a running maximum within the order's own landing day, so no single
-    task sees all orders."""
-    first = first_versions(as_source(source).read(spark, "sales_order"), "sales_order_id")
-    first = first.select("sales_order_id", "sales_order_date", LANDED_AT).withColumn(
-        "_day", F.to_date(LANDED_AT)).withColumn("_t", F.unix_micros(F.col(LANDED_AT)))
-    per_day = first.groupBy("_day").agg(F.max("sales_order_date").alias("_day_max"))
-    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.select("_day", F.max("_day_max").over(earlier).alias("_before_day"))
-    same_day = Window.partitionBy("_day").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    first = first.withColumn("_within_day", F.max("sales_order_date").over(same_day))
-    j = first.join(per_day, "_day", "left")
-    latest_before = F.greatest(F.col("_before_day"), F.col("_within_day"))
-    late = j.where(latest_before > F.col("sales_order_date"))
+    The latest order date landed strictly before each first version is a running
+    maximum over landing time (see :func:`latest_value_before`)."""
+    first = first_versions(as_source(source).read(spark, "sales_order"), "sales_order_id").select(
+        "sales_order_id", "sales_order_date", LANDED_AT)
+    before = latest_value_before(first, LANDED_AT, "sales_order_date", int(
+        spark.conf.get("spark.sql.shuffle.partitions", "64")))
+    late = first.join(before, LANDED_AT).where(F.col("before") > F.col("sales_order_date"))
     return late.select("sales_order_id", "sales_order_date", LANDED_AT,
                        F.datediff(F.to_date(LANDED_AT), F.col("sales_order_date")).cast("int").alias("lag_days"))
 

@@ -142,3 +142,17 @@ def test_sketch_distinct_counts_are_exact_when_small(spark):
     fact = spark.createDataFrame(rows, "line_item_id long, sales_order_date date, country_id long, product_id long")
     got = {r["country_id"]: r["products"] for r in approx_distinct_products_by_country(fact).collect()}
     assert got == {1: 97, 2: 97, 3: 97}
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 16])
+def test_latest_value_before_matches_brute_force(spark, buckets):
+    from starmart.plans.landing import latest_value_before
+    rng = random.Random(buckets)
+    base = dt.datetime(2016, 1, 1)
+    # Many rows share a few times, as a bulk landing would.
+    rows = [(base + dt.timedelta(minutes=rng.choice([0, 0, 0, 5, 7, 30, 31, 90])), rng.randint(1, 50)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "t timestamp, v long")
+    got = {r["t"]: r["before"] for r in latest_value_before(df, "t", "v", buckets).collect()}
+    for t in {r[0] for r in rows}:
+        earlier = [v for u, v in rows if u < t]
+        assert got[t] == (max(earlier) if earlier else None)
