@@ -65,3 +65,13 @@ def check_domain(df: DataFrame, key: str, lengths: dict[str, int]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def orphan_value_counts(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Non-null values of ``column`` missing from the parent, with how many child rows
+    carry each: ``column, rows``.
+
+    Rows are first counted per distinct value (a map-side aggregate over one column),
+    so only distinct values, not whole child rows, meet the parent's keys."""
+    values = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    return values.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")

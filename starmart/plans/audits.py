@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import name_key
-from starmart.operators.constraints import check_foreign_key
+from starmart.operators.constraints import orphan_value_counts
 from starmart.schema import SOURCE_KEYS, SOURCE_SCHEMAS, VERSIONED_SOURCES, WAREHOUSE_TABLES, TableSpec
 from starmart.sources.tables import Source, as_source, current_versions
 
@@ -60,9 +60,9 @@ def _rows(table: str, counts: DataFrame, rules: list[tuple[str, str, str]]) -> D
 def table_rule_violations(spec: TableSpec, df: DataFrame, parents: dict[str, DataFrame]) -> list[DataFrame]:
     """Violation counts of one table's rules.
 
-    Not-null, length and foreign-key rules are counted in one pass over the table
-    (each parent is joined as a key set with a hit flag); keys and unique names each
-    need one grouping."""
+    Not-null and length rules are counted in one pass over the table; each reference
+    counts rows per distinct value before meeting the parent's keys; keys and unique
+    names each need one grouping."""
     name = spec.name
     out = []
     keyed = df.groupBy(spec.key).agg(F.count(F.lit(1)).alias("n"))
@@ -76,15 +76,13 @@ def table_rule_violations(spec: TableSpec, df: DataFrame, parents: dict[str, Dat
         out.append(_rows(name, u, [("unique", column, "u")]))
     checks = [("not_null", c, F.col(c).isNull()) for c in spec.required]
     checks += [("length", c, F.length(c) > spec.lengths[c]) for c in NAME_LENGTH_COLUMNS.get(name, ())]
-    flagged = df
-    for i, fk in enumerate(spec.references):
-        hit = f"_fk{i}"
-        keys = parents[fk.parent].select(F.col(fk.parent_column).alias(f"{hit}_key"), F.lit(True).alias(hit))
-        flagged = flagged.join(keys, F.col(fk.column) == F.col(f"{hit}_key"), "left")
-        checks.append(("foreign_key", fk.column, F.col(fk.column).isNotNull() & F.col(hit).isNull()))
     if checks:
-        counts = flagged.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
+        counts = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
         out.append(_rows(name, counts, [(rule, c, f"c{i}") for i, (rule, c, _) in enumerate(checks)]))
+    for fk in spec.references:
+        orphans = orphan_value_counts(df, fk.column, parents[fk.parent], fk.parent_column)
+        total = orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("o"))
+        out.append(_rows(name, total, [("foreign_key", fk.column, "o")]))
     return out
 
 
@@ -225,9 +223,9 @@ def check_source_foreign_keys(spark: SparkSession, source: Source | str) -> Data
 
     frames = []
     for child, column, parent, parent_key in SOURCE_REFERENCES:
-        orphans = check_foreign_key(table(child).select(column), column, table(parent), parent_key)
+        orphans = orphan_value_counts(table(child), column, table(parent), parent_key)
         frames.append(orphans.agg(
-            F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct(F.col(column)).alias("orphan_values"),
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values"),
         ).select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
                  F.lit(parent).alias("parent_table"), F.col("orphan_rows").cast("bigint"),
                  F.col("orphan_values").cast("bigint")))
