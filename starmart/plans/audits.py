@@ -60,9 +60,10 @@ def _rows(table: str, counts: DataFrame, rules: list[tuple[str, str, str]]) -> D
 def table_rule_violations(spec: TableSpec, df: DataFrame, parents: dict[str, DataFrame]) -> list[DataFrame]:
     """Violation counts of one table's rules.
 
-    Not-null and length rules are counted in one pass over the table; each reference
-    counts rows per distinct value before meeting the parent's keys; keys and unique
-    names each need one grouping."""
+    Not-null and length rules are counted in one pass over the table.  References
+    count rows per distinct value (one aggregate for all of them) before meeting the
+    parents' keys, so whole rows never shuffle.  Keys and unique names each need one
+    grouping."""
     name = spec.name
     out = []
     keyed = df.groupBy(spec.key).agg(F.count(F.lit(1)).alias("n"))
@@ -79,10 +80,20 @@ def table_rule_violations(spec: TableSpec, df: DataFrame, parents: dict[str, Dat
     if checks:
         counts = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
         out.append(_rows(name, counts, [(rule, c, f"c{i}") for i, (rule, c, _) in enumerate(checks)]))
-    for fk in spec.references:
-        orphans = orphan_value_counts(df, fk.column, parents[fk.parent], fk.parent_column)
-        total = orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("o"))
-        out.append(_rows(name, total, [("foreign_key", fk.column, "o")]))
+    refs = list(spec.references)
+    if refs:
+        # One pass for every reference: rows per (reference, value), then one anti join
+        # against the parents' keys tagged by reference.
+        pairs = df.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("_fk"), F.col(fk.column).cast("bigint").alias("_v"))
+            for i, fk in enumerate(refs)])).alias("_p")).select("_p.*").where(F.col("_v").isNotNull())
+        counts = pairs.groupBy("_fk", "_v").agg(F.count(F.lit(1)).alias("rows"))
+        keys = union_all([parents[fk.parent].select(F.lit(i).alias("_fk"), F.col(fk.parent_column).cast("bigint").alias("_v"))
+                          for i, fk in enumerate(refs)])
+        orphans = counts.join(keys, ["_fk", "_v"], "left_anti")
+        totals = orphans.agg(*[F.coalesce(F.sum(F.when(F.col("_fk") == i, F.col("rows"))), F.lit(0)).alias(f"o{i}")
+                               for i in range(len(refs))])
+        out.append(_rows(name, totals, [("foreign_key", fk.column, f"o{i}") for i, fk in enumerate(refs)]))
     return out
 
 
