@@ -298,8 +298,10 @@ def initialise_warehouse(spark: SparkSession, warehouse: Warehouse | str, source
         step_master_data(spark, tx, src)
         step_yearly_data(spark, tx, src, _date(from_date).year)
         cursor = _date(reload_from) or sales_cursor(tx.read_years_fn("fact_sales"), tx.years("fact_sales"), floor)
-        step_sales(spark, tx, src, cursor, as_of)
-        validate(tx)
+        # The master tables are final here: check them while the sales load runs.
+        masters = [name for name in WAREHOUSE_TABLES if name != "fact_sales"]
+        run_together(lambda: step_sales(spark, tx, src, cursor, as_of), lambda: validate(tx, masters))
+        validate(tx, ["fact_sales"])
         tx.set_meta(last_load="initialise", as_of=_as_of_text(as_of), cursor=str(cursor),
                     first_load_id=tx.base["version"] + 1, **(meta or {}))
 
