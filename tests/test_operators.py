@@ -126,6 +126,7 @@ def test_group_median_is_exact(spark, accuracy):
     for g, n in ((1, 1), (2, 2), (3, 7), (4, 400), (5, 1001)):
         rows += [(g, float(rng.randint(0, 50))) for _ in range(n)]
     rows += [(6, None), (4, None)]
+    rows += [(7, 3.25)] * 50 + [(8, rng.random() * 1000) for _ in range(2000)]
     df = spark.createDataFrame(rows, "g long, v double")
     got = {r["g"]: r["median"] for r in group_median(df, "g", "v", accuracy).collect()}
     expected = {}
