@@ -42,22 +42,29 @@ def extract_kpis(spark: SparkSession, source: Source | str, start_year: int) ->
 
 
 def extract_sales(spark: SparkSession, source: Source | str, start_date: dt.date | str,
-                  as_of: AsOf = None) -> tuple[DataFrame, DataFrame]:
+                  as_of: AsOf = None, narrow: bool = True) -> tuple[DataFrame, DataFrame]:
     """Orders whose current version is dated on or after ``start_date`` and the
     current version of exactly their lines: ``(orders, lines)``, without landing times.
 
-    Only orders with some version dated on or after the start can qualify, so that
-    filter goes into the scan first; the current version of those orders then decides.
+    With ``narrow`` (for a window that is a small part of the history) only orders
+    with some version dated on or after the start, and only lines with some version
+    naming such an order, are reduced to current versions; the start filter goes into
+    the scan.  Without it (a first load from the floor, where nearly everything
+    qualifies) every record is reduced once and then filtered.
     """
     src = as_source(source)
     start = start_date if isinstance(start_date, dt.date) else dt.date.fromisoformat(str(start_date))
     versions = src.read(spark, "sales_order", as_of)
-    candidates = versions.where(F.col("sales_order_date") >= F.lit(start)).select("sales_order_id").distinct()
-    orders = current_versions(children_of(versions, candidates, "sales_order_id"), "sales_order_id")
+    if narrow:
+        candidates = versions.where(F.col("sales_order_date") >= F.lit(start)).select("sales_order_id").distinct()
+        versions = children_of(versions, candidates, "sales_order_id")
+    orders = current_versions(versions, "sales_order_id")
     orders = orders.where(F.col("sales_order_date") >= F.lit(start)).drop(LANDED_AT)
     all_line_versions = src.read(spark, "sales_order_line", as_of)
-    candidate_lines = children_of(all_line_versions, orders, "sales_order_id").select("line_item_id").distinct()
-    lines = current_versions(children_of(all_line_versions, candidate_lines, "line_item_id"), "line_item_id")
+    if narrow:
+        candidate_lines = children_of(all_line_versions, orders, "sales_order_id").select("line_item_id").distinct()
+        all_line_versions = children_of(all_line_versions, candidate_lines, "line_item_id")
+    lines = current_versions(all_line_versions, "line_item_id")
     # The current version decides: a line that moved to an order not staged is not staged.
     lines = children_of(lines, orders, "sales_order_id").drop(LANDED_AT)
     return orders, lines

@@ -183,7 +183,7 @@ def sales_cursor(read_years, years: list[int], floor) -> dt.date:
 def step_sales(spark: SparkSession, tx: Transaction, src: Source, cursor: dt.date, as_of: AsOf = None) -> dict:
     """Stage orders dated from ``cursor`` (inclusive) and their lines, enrich them once,
     and upsert the accepted lines into the affected years of the sales fact."""
-    orders, lines = extract.extract_sales(spark, src, cursor, as_of)
+    orders, lines = extract.extract_sales(spark, src, cursor, as_of, narrow=bool(tx.years("fact_sales")))
     orders = _stage(tx, "stage_sales_order", orders)
     lines = _stage(tx, "stage_sales_order_line", lines)
     enriched = load.enrich_sales_lines(
