@@ -81,7 +81,8 @@ def merge_into(target: DataFrame | None, accepted: DataFrame, spec: TableSpec) -
     return upsert(target, accepted.select(*spec.columns), spec.key, spec.update_columns, spec.columns)
 
 
-def _ensure_new(stage: DataFrame, target: DataFrame, key: str, table: str) -> None:
+def ensure_new_keys(stage: DataFrame, target: DataFrame, key: str, table: str) -> None:
+    """Raise :class:`AlreadyLoaded` when a staged key is already in the target."""
     clash = stage.select(key).join(target.select(key), key, "left_semi")
     if clash.limit(1).count() > 0:
         raise AlreadyLoaded(f"{table} already holds keys that are being inserted")
@@ -107,7 +108,7 @@ def load_lookup(stage: DataFrame, spec: TableSpec, target: DataFrame | None = No
     limit = spec.lengths[name]
     staged = stage.select(key, name)
     if insert_only and target is not None:
-        _ensure_new(staged, target, key, spec.name)
+        ensure_new_keys(staged, target, key, spec.name)
     reason = first_reason((F.col(name).isNull(), "null_name"), (F.length(name) > limit, "name_too_long"))
     valid, bad = _split(staged, reason, [key, name])
     candidates = valid.withColumn("_rank0", F.lit(1))
@@ -291,7 +292,7 @@ def load_sales(enriched: DataFrame, target: DataFrame | None = None) -> LoadResu
 
 
 __all__ = [
-    "ACTION", "INSERT", "KEEP", "SAME", "UPDATE", "AlreadyLoaded", "LOOKUP_SPECS", "LoadResult",
+    "ACTION", "INSERT", "KEEP", "SAME", "UPDATE", "AlreadyLoaded", "LOOKUP_SPECS", "LoadResult", "ensure_new_keys",
     "SALES_REJECT_REASONS", "cost_per_product_country", "enrich_matched_lines", "enrich_sales_lines", "first_reason",
     "flag_known", "load_kpis", "load_lookup", "load_product_costs", "load_promotions",
     "load_sales", "load_sales_people", "load_sales_regions",

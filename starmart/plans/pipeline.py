@@ -123,10 +123,10 @@ def step_calendar(spark: SparkSession, tx: Transaction, start=CALENDAR_START, en
                   calendar_csv: str | None = None, insert_only: bool = True) -> load.LoadResult:
     """Load the calendar from a file or generate it for ``start``..``end``."""
     days = read_delimited(spark, calendar_csv, DIM_DATE.schema) if calendar_csv else generate_calendar(spark, start, end)
-    target = tx.read("dim_date")
-    if insert_only:
-        load._ensure_new(days, target, "date_id", "dim_date")
-    result = load.LoadResult(upsert(target, days, "date_id", DIM_DATE.update_columns, DIM_DATE.columns),
+    target = _target(tx, "dim_date")
+    if insert_only and target is not None:
+        load.ensure_new_keys(days, target, "date_id", "dim_date")
+    result = load.LoadResult(load.merge_into(target, days, DIM_DATE),
                              spark.createDataFrame([], "date_id int, reason string"))
     tx.replace("dim_date", result.rows(), DIM_DATE.schema)
     return result
