@@ -64,11 +64,13 @@ dim_date AS (
          ['domingo', 'lunes', 'martes', 'miércoles', 'jueves', 'viernes', 'sábado'][dayofweek(d) + 1] AS spanish_day_name,
          ['dimanche', 'lundi', 'mardi', 'mercredi', 'jeudi', 'vendredi', 'samedi'][dayofweek(d) + 1] AS french_day_name,
          ['Sonntag', 'Montag', 'Dienstag', 'Mittwoch', 'Donnerstag', 'Freitag', 'Samstag'][dayofweek(d) + 1] AS german_day_name,
+         substr(['Sunday', 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday'][dayofweek(d) + 1], 1, 3) AS day_name_abbr,
          CAST(month(d) AS INTEGER) AS month_number,
          ['January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September', 'October', 'November', 'December'][month(d)] AS english_month_name,
          ['enero', 'febrero', 'marzo', 'abril', 'mayo', 'junio', 'julio', 'agosto', 'septiembre', 'octubre', 'noviembre', 'diciembre'][month(d)] AS spanish_month_name,
          ['janvier', 'février', 'mars', 'avril', 'mai', 'juin', 'juillet', 'août', 'septembre', 'octobre', 'novembre', 'décembre'][month(d)] AS french_month_name,
          ['Januar', 'Februar', 'März', 'April', 'Mai', 'Juni', 'Juli', 'August', 'September', 'Oktober', 'November', 'Dezember'][month(d)] AS german_month_name,
+         substr(['January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September', 'October', 'November', 'December'][month(d)], 1, 3) AS month_name_abbr,
          CAST(year(d) AS INTEGER) AS calendar_year, CAST(quarter(d) AS INTEGER) AS calendar_quarter,
          CASE WHEN month(d) <= 6 THEN 1 ELSE 2 END AS calendar_semester
   FROM (SELECT CAST(range AS DATE) AS d FROM range(DATE '2001-01-01', DATE '2031-01-01', INTERVAL 1 DAY))
