@@ -35,6 +35,9 @@ CALENDAR_START = dt.date(2001, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
 METHODS = ("initialise", "rebuild", "incremental")
 FACT_CLUSTER = ["country_id", "segment_id"]
+# Within a country and segment, lines are sorted by id, so the row groups of a file
+# cover narrow id ranges and a lookup of recent ids skips most of them.
+FACT_ORDER = ["line_item_id"]
 
 
 class WarehouseNotEmpty(RuntimeError):
@@ -204,9 +207,14 @@ def upsert_sales(tx: Transaction, accepted: DataFrame) -> dict:
     lines and the rewritten years."""
     years_now = tx.years("fact_sales")
     key = FACT_SALES.key
-    new_years = [r[0] for r in accepted.select(calendar_year("sales_order_date")).distinct().collect()]
-    if years_now:
-        located = tx.read("fact_sales").select(key, "sales_order_date").join(accepted.select(key), key, "left_semi")
+    seen = accepted.agg(F.collect_set(calendar_year("sales_order_date")).alias("years"),
+                        F.min(key).alias("lo"), F.max(key).alias("hi")).collect()[0]
+    new_years = list(seen["years"])
+    if years_now and seen["lo"] is not None:
+        # The literal key range goes into the scan, so row-group statistics skip files
+        # and row groups that cannot hold a staged line; the semi join is exact.
+        fact = tx.read("fact_sales").where(F.col(key).between(seen["lo"], seen["hi"]))
+        located = fact.select(key, "sales_order_date").join(accepted.select(key), key, "left_semi")
         old_years = [r[0] for r in located.select(calendar_year("sales_order_date")).distinct().collect()]
     else:
         old_years = []
@@ -230,7 +238,8 @@ def upsert_sales(tx: Transaction, accepted: DataFrame) -> dict:
         return {"inserted": 0, "updated": 0, "years": []}
     merged = load.load_sales(accepted.withColumn(REASON, F.lit(None).cast("string")),
                              current if years_now else None).rows()
-    tx.replace_years("fact_sales", merged, "sales_order_date", affected, FACT_SALES.schema, sort_by=FACT_CLUSTER)
+    tx.replace_years("fact_sales", merged, "sales_order_date", affected, FACT_SALES.schema, sort_by=FACT_CLUSTER,
+                     then_by=FACT_ORDER)
     return {"inserted": inserted, "updated": updated, "years": affected}
 
 

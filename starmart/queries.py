@@ -311,7 +311,7 @@ def write_clustered_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = scratch_copy(spark, source_dir)
     tx = wh.begin()
     tx.replace_years("fact_sales", tx.read("fact_sales"), "sales_order_date", None, FACT_SALES.schema,
-                     sort_by=["country_id", "segment_id"])
+                     sort_by=pipeline.FACT_CLUSTER, then_by=pipeline.FACT_ORDER)
     tx.replace("fact_kpi", cluster(tx.read("fact_kpi"), ["country_id", "segment_id"]), FACT_KPI.schema)
     tx.commit()
     return wh.read("fact_sales")

@@ -180,18 +180,20 @@ class Transaction:
         self.changed.add(name)
 
     def replace_years(self, name: str, df: DataFrame, date_column: str, years: list[int] | None,
-                      schema: T.StructType, sort_by: list[str] | None = None) -> None:
+                      schema: T.StructType, sort_by: list[str] | None = None, then_by: list[str] | None = None) -> None:
         """Write ``df`` as one folder per year of ``date_column``.
 
         ``years`` lists the years ``df`` replaces; their old folders leave the table,
         even when ``df`` has no rows for them.  ``None`` replaces the whole table.
+        Rows are grouped into files by ``sort_by`` and sorted by it, then by ``then_by``.
         """
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         out = out.withColumn(YEAR_FOLDER, F.year(F.col(date_column)))
         if sort_by:
             # Rebalancing lets adaptive execution split a hot (year, country, segment)
             # across tasks; each file is then sorted so its min/max statistics prune.
-            out = out.hint("rebalance", YEAR_FOLDER, *sort_by).sortWithinPartitions(YEAR_FOLDER, *sort_by)
+            out = out.hint("rebalance", YEAR_FOLDER, *sort_by).sortWithinPartitions(
+                YEAR_FOLDER, *sort_by, *(then_by or []))
         folder = self._new_folder(name)
         out.write.mode("errorifexists").partitionBy(YEAR_FOLDER).parquet(folder)
         new_parts = []
