@@ -273,3 +273,21 @@ def create_warehouse(warehouse: Warehouse, schemas: dict[str, T.StructType], res
     for name, schema in schemas.items():
         tx.create_empty(name, schema)
     return tx.commit()
+
+
+def compact_table(warehouse: Warehouse, name: str, date_column: str | None = None) -> int:
+    """Rewrite a table that has grown by appends into one folder (one per year when
+    ``date_column`` is given) and publish it; the rows are unchanged and earlier
+    folders stay for readers of earlier versions."""
+    tx = warehouse.begin()
+    try:
+        current = tx.read(name)
+        schema = current.schema
+        if date_column:
+            tx.replace_years(name, current, date_column, None, schema)
+        else:
+            tx.replace(name, current, schema)
+        return tx.commit()
+    except BaseException:
+        tx.abandon()
+        raise

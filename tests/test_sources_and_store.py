@@ -81,3 +81,15 @@ def test_source_reads_bind_by_name_and_filter_as_of(spark, tmp_path):
     assert read_source(spark, folder, "sales_order").count() == 2
     early = read_source(spark, folder, "sales_order", as_of="2016-01-10T00:00:00").collect()
     assert [str(r.sales_order_date) for r in early] == ["2016-01-04"]
+
+
+def test_compaction_keeps_rows_and_folds_folders(spark, tmp_path):
+    from starmart.sources.warehouse import compact_table
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    create_warehouse(wh, {"t": spark.range(1).schema})
+    for i in range(4):
+        append_table(wh, "t", spark.range(i * 10, i * 10 + 10))
+    assert len(wh.state()["tables"]["t"]) == 4
+    compact_table(wh, "t")
+    assert len(wh.state()["tables"]["t"]) == 1
+    assert sorted(r.id for r in wh.read("t").collect()) == list(range(40))
