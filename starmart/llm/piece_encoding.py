@@ -116,6 +116,13 @@ class PieceEncoder:
         return begin[stops - sizes], end[stops - 1]
 
 
+def id_lists(column: pa.ListArray) -> list[list[int]]:
+    """Rows of a list column without nulls as Python lists, by way of one flat conversion."""
+    at = column.offsets.to_numpy()
+    flat = column.flatten().to_numpy().tolist()
+    return [flat[a - at[0] : b - at[0]] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+
+
 def encode_batches(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
     """``doc_id``, ``ids``, ``starts``, ``ends`` for batches with ``doc_id`` and ``text``."""
     encoder = PieceEncoder(model_file)
@@ -132,7 +139,7 @@ def decode_batches(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterat
     """Add ``text``, decoded from ``ids``, to batches."""
     pieces = sentencepiece.SentencePieceProcessor(model_file=model_file)
     for batch in batches:
-        texts = pieces.decode(batch.column("ids").to_pylist(), num_threads=1) if batch.num_rows else []
+        texts = pieces.decode(id_lists(batch.column("ids")), num_threads=1) if batch.num_rows else []
         yield batch.append_column("text", pa.array(texts, pa.string()))
 
 

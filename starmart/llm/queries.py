@@ -13,7 +13,8 @@ from hashlib import sha256
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from starmart.llm import decontamination, near_duplicates, piece_encoding, quality_ranking, secret_scan
+from starmart.llm import (decontamination, embedding_dedup, near_duplicates, piece_encoding, quality_ranking,
+                          repeated_passages, secret_scan)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -34,10 +35,9 @@ def piece_encoding_round_trip(spark: SparkSession, source_dir: str) -> DataFrame
     model = piece_encoding.model_path()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = None
+        names = list(map(str, range(piece_encoding.PieceEncoder(model).pieces.get_piece_size())))
         for batch in piece_encoding.decode_batches(piece_encoding.encode_batches(batches, model), model):
-            names = names or [str(k) for k in range(100_000)]
-            ids = batch.column("ids").to_pylist()
+            ids = piece_encoding.id_lists(batch.column("ids"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(map(len, ids), pa.int64()),
                  pa.array([sha256(",".join([names[i] for i in x]).encode()).hexdigest() for x in ids], pa.string()),
@@ -79,3 +79,17 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = [F.size(F.filter("secrets", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
     return found.select("doc_id", *counts, hex_digest(joined(F.filter("secrets", lambda s: s["kind"].isin(kinds)))).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of equally labelled embeddings with a cosine of 0.93 or more, and the one kept of each."""
+    return embedding_dedup.near_duplicate_embeddings(table(spark, source_dir, "embeddings"), similarity=0.93)
+
+
+def repeated_document_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 25 words or more that an earlier document has too: how many, their words, and where they lie."""
+    found = repeated_passages.repeated_passages(table(spark, source_dir, "documents"))
+    spans = F.transform("passages", lambda p: F.concat_ws(":", p["start"], p["end"]))
+    return found.select("doc_id", F.size("passages").cast("long").alias("n_passages"),
+                        F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["words"]).alias("n_words"),
+                        F.array_join(spans, ",").alias("spans"))
