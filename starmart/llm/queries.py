@@ -13,8 +13,8 @@ from hashlib import sha256
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from starmart.llm import (decontamination, embedding_dedup, near_duplicates, piece_encoding, quality_ranking,
-                          repeated_passages, secret_scan)
+from starmart.llm import (decontamination, embedding_dedup, near_duplicates, personal_data, piece_encoding,
+                          quality_ranking, repeated_passages, secret_scan)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -93,3 +93,10 @@ def repeated_document_passages(spark: SparkSession, source_dir: str) -> DataFram
     return found.select("doc_id", F.size("passages").cast("long").alias("n_passages"),
                         F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["words"]).alias("n_words"),
                         F.array_join(spans, ",").alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the strict forms, and where all spans lie."""
+    found = personal_data.find_personal_data(table(spark, source_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, hex_digest(joined(F.col("base"))).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
