@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starmart.llm import (decontamination, embedding_dedup, near_duplicates, personal_data, piece_encoding,
-                          quality_ranking, repeated_passages, secret_scan)
+                          quality_ranking, repeated_passages, secret_scan, token_files)
+from starmart.sources.files import new_scratch_dir
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -100,3 +101,11 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(table(spark, source_dir, "documents"))
     counts = [F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, hex_digest(joined(F.col("base"))).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents as token files and read them back: place, size and checksum of each document's ids."""
+    path = new_scratch_dir(spark, "token-files")
+    token_files.write_token_files(table(spark, source_dir, "documents"), path, token_files.tokenizer_path())
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
