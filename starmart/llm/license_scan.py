@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from starmart.sources.files import scratch_root
+
 #: Usual notices of common licences, by SPDX identifier. "LicenseRef-Proprietary" stands for reserved rights.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -81,12 +83,13 @@ def file_licenses(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     without any have nulls. A null text has no statements; a null path inherits nothing.
     """
     spark = files.sparkSession
+    scratch_root(spark)
     lines = F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(VOCABULARY))
     found = files.where(F.col("text").rlike(VOCABULARY)).select("path", F.posexplode(lines).alias("at", "line")).select(
-        "path", "at", F.trim("line").alias("statement"))
+        "path", "at", F.trim("line").alias("statement")).checkpoint()  # few rows, read many times below
     known = classify_statements(spark, found, similarity)
     rank = F.struct(-F.round("score", 9), "at")
-    own = found.join(known, "statement").groupBy("path").agg(F.min_by("license", rank).alias("license"), F.max("score").alias("score"))
+    own = found.join(known, "statement").groupBy("path").agg(F.min_by("license", rank).alias("license"), F.max("score").alias("score")).checkpoint()
 
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
