@@ -69,6 +69,7 @@ def job(fn):
     return run
 
 
+@functools.cache
 def _code_fingerprint() -> str:
     digest = hashlib.sha256()
     for path in sorted(Path(__file__).resolve().parent.rglob("*.py")):
@@ -80,8 +81,7 @@ def _build_key(spark: SparkSession, source_dir: str, as_of) -> str:
     """Names what a build depends on: this code, the source files and the time."""
     digest = hashlib.sha256(_code_fingerprint().encode())
     digest.update(str(as_of).encode())
-    for name in SOURCE_SCHEMAS:
-        digest.update(f"{name}:{files.status(spark, f'{source_dir.rstrip(chr(47))}/{name}.parquet')}".encode())
+    digest.update(files.state_of(spark, [f"{source_dir.rstrip('/')}/{name}.parquet" for name in SOURCE_SCHEMAS]).encode())
     return digest.hexdigest()[:24]
 
 
@@ -92,11 +92,11 @@ def built_warehouse(spark: SparkSession, source_dir: str, as_of=None) -> Warehou
     the source files and the time, so later jobs (in this process or another that
     shares the folder) read it instead of loading again.  Two builders racing for one
     name both load; the second to publish drops its own folders and reads the first."""
-    key = (str(source_dir), None if as_of is None else str(as_of), files.scratch_root(spark))
+    key = (files.scratch_root(spark), str(source_dir), _build_key(spark, source_dir, as_of))
     with _lock:
         root = _built.get(key)
         if root is None:
-            root = f"{files.scratch_root(spark)}/warehouses/{_build_key(spark, source_dir, as_of)}"
+            root = f"{key[0]}/warehouses/{key[2]}"
             wh = Warehouse(spark, root)
             if not (wh.exists() and wh.meta().get("last_load") == "initialise"):
                 try:
@@ -321,8 +321,8 @@ _replayed: dict[tuple, str] = {}
 
 
 def replayed_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse the weekly catch-up builds from ``source_dir``; once per process."""
-    key = (str(source_dir), files.scratch_root(spark))
+    """The warehouse the weekly catch-up builds from ``source_dir``; once per process and state of the source."""
+    key = (files.scratch_root(spark), str(source_dir), _build_key(spark, source_dir, None))
     with _lock:
         root = _replayed.get(key)
         if root is None:
@@ -570,8 +570,8 @@ _streamed: dict[tuple, str] = {}
 
 def streamed_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """Master data from the first load, then the order lines of ``source_dir`` loaded
-    as a stream into an empty fact; run once per process and source."""
-    key = (str(source_dir), files.scratch_root(spark))
+    as a stream into an empty fact; run once per process and state of the source."""
+    key = (files.scratch_root(spark), str(source_dir), _build_key(spark, source_dir, None))
     with _lock:
         root = _streamed.get(key)
     if root is None:

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -39,20 +40,34 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create ``path`` holding ``text``; False if it already exists (another writer won)."""
+    """Create ``path`` holding ``text``; False if it already exists (another writer won).
+
+    The text is written under another name first, so a writer that stops halfway leaves
+    no unfinished file at ``path``.
+    """
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p):
         return False
+    jvm = spark._jvm
+    draft = jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
     try:
-        out = fs.create(p, False)
-    except Exception as exc:  # FileAlreadyExistsException raced with us
+        if fs.getUri().getScheme() == "file":  # a local rename would replace the other writer's file
+            os.link(draft.toUri().getPath(), p.toUri().getPath())
+        else:
+            options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+            jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration()).rename(draft, p, options)
+    except Exception as exc:
         if "exists" in str(exc).lower():
             return False
         raise
-    try:
-        out.write(bytearray(text.encode("utf-8")))
     finally:
-        out.close()
+        if fs.exists(draft):
+            fs.delete(draft, False)
     return True
 
 
@@ -90,13 +105,17 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def status(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """``(length, modification time)`` of a file, or None when it does not exist."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return None
-    st = fs.getFileStatus(p)
-    return int(st.getLen()), int(st.getModificationTime())
+def state_of(spark: SparkSession, paths: list[str]) -> str:
+    """A value that changes when a file below one of ``paths`` is added, removed or rewritten.
+
+    Spark lists the files; their contents are not read. Missing paths count as empty.
+    """
+    there = [p for p in paths if exists(spark, p)]
+    if not there:
+        return "empty"
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(there)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return ":".join(str(x) for x in listed.agg(F.count("*"), F.sum(mark)).first())
 
 
 def new_scratch_dir(spark: SparkSession, label: str) -> str:

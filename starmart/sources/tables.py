@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,13 +28,29 @@ AsOf = dt.datetime | str | None
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, in order, cast to its types.
 
-    Under ANSI mode (Spark's default) a value that cannot be held by the target type
-    raises at run time, so nothing is silently changed.
+    A value that the target type cannot hold exactly fails the job: ANSI mode refuses
+    overflow, and a value that was rounded or cut does not compare equal to what it was.
+    Columns that already have their type are passed on as they are.
     """
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"missing columns {missing}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[_exact_cast(df.schema[f.name], f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _exact_cast(field: T.StructField, target: T.DataType) -> Column:
+    value = F.col(field.name)
+    if field.dataType == target:
+        return value
+    cast = value.cast(target)
+    source = field.dataType
+    if isinstance(source, (T.StringType, T.NullType)):
+        if not isinstance(target, (T.IntegralType, T.DecimalType)):
+            return cast
+        source = T.DecimalType(38, 10)  # text is compared as a number
+        value = value.cast(source)
+    return F.when(value.isNull() | (cast.cast(source) == value), cast).otherwise(
+        F.raise_error(F.concat(F.lit(f"{field.name} does not fit {target.simpleString()}: "), value.cast("string"))))
 
 
 @dataclass
