@@ -9,7 +9,9 @@ group instead of one per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import calendar_year, full_name, ratio
@@ -358,3 +360,85 @@ def approx_sale_price_quantiles(sales: DataFrame, accuracy: int = 10000) -> Data
     q = sales.groupBy("country_id").agg(F.percentile_approx("sale_price", [0.5, 0.9, 0.99], accuracy).alias("q"))
     return q.select("country_id", *[F.col("q")[i].cast("decimal(19,4)").alias(n)
                                     for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+def calendar_gaps_in_facts(sales: DataFrame, calendar_start: dt.date, calendar_end: dt.date) -> DataFrame:
+    """Order dates with loaded lines that a calendar from ``calendar_start`` to ``calendar_end`` would lack."""
+    day = F.col("sales_order_date")
+    outside = sales.where((day < F.lit(calendar_start)) | (day > F.lit(calendar_end)))
+    # Summing per order first spreads a busy day over many tasks.
+    orders = outside.groupBy("sales_order_date", "sales_order_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("sale_price").alias("s"))
+    return orders.groupBy("sales_order_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("n").alias("lines"), F.sum("s").cast(EXACT).alias("total_sales"))
+
+
+def sales_change_drivers(sales: DataFrame) -> DataFrame:
+    """Year-over-year change of each country's sales, split into new products, lost products, volume and price.
+
+    Each product's yearly totals count once as their own year and once as the year before the next, so the two
+    years meet in a grouped sum instead of a join.  For a product sold in both years, volume is valued at the
+    earlier average price; without positive units in both years the whole change is a price effect.
+    """
+    yearly = sales.groupBy("country_id", calendar_year("sales_order_date").alias("year"), "product_id").agg(
+        F.sum("sale_price").cast(EXACT).alias("s"), F.sum("units_sold").alias("u"))
+    roles = yearly.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_ago"))
+    now, before = F.col("_ago") == 0, F.col("_ago") == 1
+    both = roles.groupBy("country_id", (F.col("year") + F.col("_ago")).alias("calendar_year"), "product_id").agg(
+        F.max(F.when(now, F.col("s"))).alias("s1"), F.max(F.when(now, F.col("u"))).alias("u1"),
+        F.max(F.when(before, F.col("s"))).alias("s0"), F.max(F.when(before, F.col("u"))).alias("u0"))
+    s1, s0, u1, u0 = (F.col(c) for c in ("s1", "s0", "u1", "u0"))
+    kept = s1.isNotNull() & s0.isNotNull()
+    at_old_price = F.when((u1 > 0) & (u0 > 0), s0.cast("double") / u0)
+    volume = F.when(kept, F.coalesce((u1 - u0) * at_old_price, F.lit(0.0)))
+    price = F.when(kept, F.coalesce(s1.cast("double") - u1 * at_old_price, (s1 - s0).cast("double")))
+
+    def exact(total) -> Column:
+        return F.coalesce(total, F.lit(0)).cast(EXACT)
+
+    parts = both.groupBy("country_id", "calendar_year").agg(
+        F.count("s1").alias("_now"), F.count("s0").alias("_before"),
+        (exact(F.sum("s1")) - exact(F.sum("s0"))).cast(EXACT).alias("sales_change"),
+        exact(F.sum(F.when(s0.isNull(), s1))).alias("new_products"),
+        exact(-F.sum(F.when(s1.isNull(), s0))).alias("lost_products"),
+        F.coalesce(F.sum(volume), F.lit(0.0)).alias("volume_effect"),
+        F.coalesce(F.sum(price), F.lit(0.0)).alias("price_effect"))
+    return parts.where("_now > 0 and _before > 0").drop("_now", "_before")
+
+
+def list_price_realisation(sales: DataFrame, product_cost: DataFrame, promotion: DataFrame) -> DataFrame:
+    """Sales per year and country against the recommended retail price, before and after promotion discounts.
+
+    A missing discount counts as none, and one above 1 is a percentage.  Lines are summed per cost and promotion
+    before they meet those tables."""
+    summed = sales.groupBy(calendar_year("sales_order_date").alias("calendar_year"), "country_id", "product_cost_id",
+                           "promotion_id").agg(F.sum("units_sold").cast("decimal(18,0)").alias("units"),
+                                               F.sum("sale_price").alias("s"))
+    priced = summed.join(product_cost.select("product_cost_id", "rrp"), "product_cost_id", "left").join(
+        promotion.select("promotion_id", "discount"), "promotion_id", "left")
+    listed = F.col("units") * F.col("rrp")
+    d = F.coalesce(F.col("discount").cast("double"), F.lit(0.0))
+    d = F.when(d > 1, d / 100).otherwise(d)
+    out = priced.groupBy("calendar_year", "country_id").agg(
+        F.sum(listed).cast(EXACT).alias("list_sales"),
+        F.sum(listed.cast("double") * (1 - d)).alias("discounted_sales"),
+        F.sum("s").cast(EXACT).alias("total_sales"))
+    return out.withColumn("realisation", ratio("total_sales", "discounted_sales"))
+
+
+def products_bought_together(sales: DataFrame, min_orders: int = 5) -> DataFrame:
+    """Pairs of products that share at least ``min_orders`` orders, with their lift over chance.
+
+    A product counts once per order.  Pairs are formed inside one order's few products and counted before they are
+    shuffled, so a product that is in very many orders needs no task of its own."""
+    baskets = sales.groupBy("sales_order_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
+    orders = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    first = baskets.select("products", F.posexplode("products").alias("at", "product_a"))
+    pairs = first.select("product_a", F.explode(F.expr("slice(products, at + 2, size(products))")).alias("product_b"))
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")).where(
+        F.col("orders_together") >= min_orders)
+    pairs = pairs.join(orders.select(F.col("product").alias("product_a"), F.col("n").alias("orders_a")), "product_a").join(
+        orders.select(F.col("product").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+    total = sales.agg(F.count_distinct("sales_order_id").alias("_all"))
+    lift = F.col("orders_together") * F.col("_all").cast("double") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.crossJoin(total).select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.layout import cluster
-from starmart.plans import audits, landing, pipeline, replay, reports
+from starmart.plans import audits, history, landing, pipeline, replay, reports
 from starmart.plans.extract import extract_kpis as _extract_kpis
 from starmart.plans.extract import extract_master_data as _extract_master_data
 from starmart.plans.extract import extract_promotions as _extract_promotions
@@ -40,6 +40,7 @@ EXAMPLE_START_DATE = dt.date(2016, 1, 1)
 EXAMPLE_RELOAD_FROM = dt.date(2015, 1, 1)
 EXAMPLE_REBUILD_FROM = dt.date(2015, 1, 1)
 REFRESH_CALENDAR_END = dt.date(2031, 12, 31)
+SHORT_CALENDAR_END = dt.date(2017, 12, 31)
 SAMPLE_SEED = 20240101
 
 _lock = threading.Lock()
@@ -561,6 +562,35 @@ def approx_sale_price_quantiles(spark: SparkSession, source_dir: str) -> DataFra
     return reports.approx_sale_price_quantiles(t("fact_sales"))
 
 
+@job
+def calendar_gaps_in_facts(spark: SparkSession, source_dir: str, calendar_end: dt.date = SHORT_CALENDAR_END) -> DataFrame:
+    _, t = _tables(spark, source_dir)
+    return reports.calendar_gaps_in_facts(t("fact_sales"), pipeline.CALENDAR_START, calendar_end)
+
+
+@job
+def sales_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, t = _tables(spark, source_dir)
+    return reports.sales_change_drivers(t("fact_sales"))
+
+
+@job
+def list_price_realisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, t = _tables(spark, source_dir)
+    return reports.list_price_realisation(t("fact_sales"), t("fact_product_cost"), t("dim_promotion"))
+
+
+@job
+def products_bought_together(spark: SparkSession, source_dir: str, min_orders: int = 5) -> DataFrame:
+    _, t = _tables(spark, source_dir)
+    return reports.products_bought_together(t("fact_sales"), min_orders)
+
+
+@job
+def reported_sales_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.reported_sales_history(spark, built_warehouse(spark, source_dir), _source(source_dir))
+
+
 # ---------------------------------------------------------------------------
 # Streams (each runs over the landed rows available now, then stops)
 # ---------------------------------------------------------------------------
