@@ -50,15 +50,3 @@ def upsert(target: DataFrame, stage: DataFrame, key: str, update_columns: list[s
         .otherwise(F.lit(SAME))
     )
     return joined.select(*out, action.alias(ACTION))
-
-
-def update_matched(target: DataFrame, stage: DataFrame, key: str, update_columns) -> DataFrame:
-    """Only overwrite matched rows; staged keys that are new are not added."""
-    merged = upsert(target, stage, key, update_columns)
-    return merged.where(F.col(ACTION) != INSERT).drop(ACTION)
-
-
-def insert_missing(target: DataFrame, stage: DataFrame, key: str) -> DataFrame:
-    """Add staged rows whose key is new; existing rows are left as they are."""
-    merged = upsert(target, stage, key, [])
-    return merged.drop(ACTION)

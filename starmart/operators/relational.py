@@ -1,4 +1,4 @@
-"""Filters, joins and aggregates that the loads and reports are composed from.
+"""Filters and joins that the extracts are composed from.
 
 They are thin, named compositions of DataFrame operations so that each load reads
 as the steps it performs; Catalyst plans them (pushing filters into scans, pruning
@@ -7,14 +7,9 @@ columns, choosing broadcast or sort-merge joins).
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup may have to be sent whole to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def since(df: DataFrame, column: str, start) -> DataFrame:
     """Rows with ``column`` at or after ``start``; nulls are dropped."""
@@ -26,69 +21,6 @@ def since_or_null(df: DataFrame, column: str, start) -> DataFrame:
     return df.where((F.col(column) >= F.lit(start)) | F.col(column).isNull())
 
 
-def matched_rows(stage: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """Staged rows whose key is already in the target."""
-    return stage.join(target.select(key), key, "left_semi")
-
-
-def new_rows(stage: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """Staged rows whose key is not in the target."""
-    return stage.join(target.select(key), key, "left_anti")
-
-
 def children_of(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose ``key`` appears in the parent; a child is never repeated."""
     return child.join(parent.select(key), key, "left_semi")
-
-
-def is_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``limit_rows`` rows.  Stops counting past the limit."""
-    return df.limit(limit_rows + 1).count() <= limit_rows
-
-
-def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for a broadcast join only when its size is proven below the limit;
-    otherwise leave the choice (sort-merge with adaptive skew handling) to Spark.
-
-    The count runs ``df``'s plan, so use this on tables read straight from storage.
-    Derived tables are left to Spark's own size checks: the planner broadcasts a
-    side whose statistics are under ``spark.sql.autoBroadcastJoinThreshold`` and
-    adaptive execution does the same from the measured size of a finished stage."""
-    return F.broadcast(df) if is_small(df, limit_rows) else df
-
-
-def lookup(df: DataFrame, dim: DataFrame, key: str | list[str], columns: list[str],
-           small: bool = False) -> DataFrame:
-    """Add ``columns`` of ``dim`` by ``key``; a miss gives nulls.  ``dim`` must be unique
-    on ``key`` so that no row of ``df`` is repeated."""
-    keys = [key] if isinstance(key, str) else list(key)
-    right = dim.select(*keys, *columns)
-    if small:
-        right = F.broadcast(right)
-    return df.join(right, keys, "left")
-
-
-def lookup_composite(df: DataFrame, dim: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """``lookup`` by several key columns (for example product and country)."""
-    return lookup(df, dim, keys, columns)
-
-
-def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, list[str]]]) -> DataFrame:
-    """Label a fact with several dimensions by left joins, keeping every fact row."""
-    out = fact
-    for dim, key, columns in dims:
-        out = lookup(out, dim, key, columns)
-    return out
-
-
-def grouped_total(df: DataFrame, by: list[Column | str], measure: str, alias: str) -> DataFrame:
-    """Exact sum of ``measure`` per group; null keys form their own group."""
-    return df.groupBy(*by).agg(F.sum(measure).alias(alias))
-
-
-def high_water_mark(df: DataFrame, column: str, floor: dt.date | str) -> dt.date:
-    """The latest value of ``column``, or ``floor`` when there is none."""
-    row = df.agg(F.max(column).alias("m")).collect()[0]
-    if row["m"] is not None:
-        return row["m"]
-    return floor if isinstance(floor, dt.date) else dt.date.fromisoformat(str(floor))

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import date_key, line_profit, name_key
 from starmart.operators.merge import ACTION, INSERT, KEEP, SAME, UPDATE, upsert
-from starmart.operators.relational import broadcast_if_small
 from starmart.schema import (
     DIM_COUNTRY, DIM_PRODUCT, DIM_PROMOTION, DIM_SALES_PERSON, DIM_SEGMENT, FACT_KPI,
     FACT_PRODUCT_COST, FACT_SALES, FACT_SALES_REGION, REASON, TableSpec,
 )
+from starmart.sources.files import scratch_root
 
 # Reasons a staged sales line is refused, in the order they are tested.
 SALES_REJECT_REASONS = (
@@ -97,33 +97,56 @@ LOOKUP_SPECS = {"country": DIM_COUNTRY, "segment": DIM_SEGMENT, "product": DIM_P
 
 def load_lookup(stage: DataFrame, spec: TableSpec, target: DataFrame | None = None,
                 insert_only: bool = True) -> LoadResult:
-    """Load id/name rows into a lookup dimension.
+    """Load id/name rows into a lookup dimension; names may move between ids.
 
-    A row is refused when its name is null, longer than the limit, or equal (ignoring
-    letter case and trailing spaces) to the name of a kept row with a lower id; rows
-    already in the dimension and not restaged always keep their names.  With
-    ``insert_only`` a staged id that is already loaded fails the load.
+    Names are compared ignoring letter case and trailing spaces.  A row is refused when its name is null or longer
+    than the limit.  Of rows with equal names one is kept: the id already loaded under that name, else the lowest.
+    A refused id keeps its loaded name, so a row that would take that name is refused too.  With ``insert_only`` a
+    staged id that is already loaded fails the load.
     """
     key, name = spec.key, spec.unique[0]
-    limit = spec.lengths[name]
     staged = stage.select(key, name)
     if insert_only and target is not None:
         ensure_new_keys(staged, target, key, spec.name)
-    reason = first_reason((F.col(name).isNull(), "null_name"), (F.length(name) > limit, "name_too_long"))
+    reason = first_reason((F.col(name).isNull(), "null_name"), (F.length(name) > spec.lengths[name], "name_too_long"))
     valid, bad = _split(staged, reason, [key, name])
-    candidates = valid.withColumn("_rank0", F.lit(1))
+    named = valid.withColumn("_name_key", name_key(name))
+    candidates = named.withColumn("_rank", F.lit(1))
     if target is not None:
-        resident = target.select(key, name).join(staged.select(key), key, "left_anti")
-        candidates = candidates.unionByName(resident.withColumn("_rank0", F.lit(0)))
-    # The winner of each name is the resident row, else the lowest id: a map-side
-    # aggregate per name, so a name shared by many rows is never ranked in one task.
-    candidates = candidates.withColumn("_name_key", name_key(name))
-    winners = candidates.groupBy("_name_key").agg(F.min(F.struct("_rank0", key)).alias("_win"))
-    judged = candidates.where(F.col("_rank0") == 1).join(winners, "_name_key")
-    is_winner = (F.col("_win._rank0") == 1) & (F.col(f"_win.{key}") == F.col(key))
-    kept = judged.where(is_winner).select(key, name)
-    duplicates = judged.where(~is_winner).select(key, name, F.lit("duplicate_name").alias(REASON))
-    return LoadResult(merge_into(target, kept, spec), bad.unionByName(duplicates))
+        loaded = target.select(F.col(key).alias("_holder"), name_key(name).alias("_name_key"))
+        owned = named.join(loaded, "_name_key", "left").withColumn(
+            "_rank", F.when(F.col("_holder") == F.col(key), 0).otherwise(1))
+        resident = target.select(key, name, name_key(name).alias("_name_key")).join(staged.select(key), key, "left_anti")
+        candidates = owned.unionByName(resident.withColumn("_rank", F.lit(-1)), allowMissingColumns=True)
+    # The winner of each name is a map-side aggregate, so a name shared by many rows is never ranked in one task.
+    winners = candidates.groupBy("_name_key").agg(F.min(F.struct("_rank", key)).alias("_win"))
+    judged = candidates.where("_rank >= 0").join(winners, "_name_key")
+    kept = judged.where(F.col(f"_win.{key}") == F.col(key))
+    refused = judged.where(F.col(f"_win.{key}") != F.col(key)).select(key, name, F.lit("duplicate_name").alias(REASON))
+    if target is not None and not insert_only:
+        moves = kept.where(F.col("_holder") != F.col(key)).select(F.col(key).alias("id"), F.col("_holder").alias("next"))
+        blocked = names_still_held(moves, kept.select(F.col(key).alias("next"))).withColumnRenamed("id", key)
+        refused = refused.unionByName(kept.join(blocked, key, "left_semi").select(
+            key, name, F.lit("name_still_held").alias(REASON)))
+        kept = kept.join(blocked, key, "left_anti")
+    return LoadResult(merge_into(target, kept.select(key, name), spec), bad.unionByName(refused))
+
+
+def names_still_held(moves: DataFrame, kept: DataFrame) -> DataFrame:
+    """The ids of ``moves`` (``id`` takes the loaded name of ``next``) that wait, directly or through other moves, for
+    an id that is not in ``kept`` and so keeps its name.
+
+    Every round doubles how far each row looks ahead, so a chain of n moves takes about log2(n) rounds."""
+    scratch_root(moves.sparkSession)
+    free = kept.withColumn("_free", F.lit(True))
+    state = moves.join(free, "next", "left").select("id", "next", F.col("_free").isNull().alias("held")).checkpoint()
+    count, before = state.where("held").count(), 0
+    while count > before:
+        ahead = state.select(F.col("id").alias("next"), F.col("next").alias("_next"), F.col("held").alias("_held"))
+        state = state.join(ahead, "next", "left").select(
+            "id", F.col("_next").alias("next"), (F.col("held") | F.coalesce("_held", F.lit(False))).alias("held")).checkpoint()
+        count, before = state.where("held").count(), count
+    return state.where("held").select("id")
 
 
 # ---------------------------------------------------------------------------
@@ -168,7 +191,7 @@ def load_sales_regions(assignments: DataFrame, territories: DataFrame, dim_count
     Known assignments keep country and segment and take the salesperson (null too).
     Refused: a non-null country, segment or salesperson missing from its dimension."""
     spec = FACT_SALES_REGION
-    territory = broadcast_if_small(territories.select("region_id", "country_id", "segment_id"))
+    territory = territories.select("region_id", "country_id", "segment_id")
     enriched = assignments.select("sales_region_id", "region_id", "sales_person_id").join(
         territory, "region_id", "left")
     enriched = flag_known(enriched, "country_id", dim_country, "country_id", "_country_ok")

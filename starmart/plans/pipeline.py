@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import calendar_year, null_safe_differs
 from starmart.operators.calendar import generate_calendar
-from starmart.operators.merge import ACTION, INSERT, UPDATE, upsert
+from starmart.operators.merge import ACTION, INSERT, SAME, UPDATE, upsert
 from starmart.plans import extract, load
 from starmart.plans.audits import assert_valid, warehouse_violations
 from starmart.schema import DIM_DATE, FACT_SALES, REASON, STAGE_TABLES, WAREHOUSE_TABLES, stage_schema
@@ -463,6 +463,36 @@ def refresh_master_data(spark: SparkSession, warehouse: Warehouse | str, source:
     return spark.createDataFrame(counts, "table_name string, inserted bigint, updated bigint, rejected bigint")
 
 
+def refresh_lookup_names(spark: SparkSession, warehouse: Warehouse | str, source: Source | str) -> DataFrame:
+    """Refresh countries, segments and products, whose names may have moved between ids, in one transaction.
+
+    Returns one row per source row: ``dimension, id, name`` (as loaded afterwards, null if the id is not loaded) and
+    ``outcome``: inserted, updated, unchanged or refused.
+    """
+    wh = _warehouse(spark, warehouse)
+    src = as_source(source)
+    _require_loaded(wh)
+
+    def body(tx: Transaction) -> None:
+        merged = step_lookups(spark, tx, src, insert_only=False)
+        outcomes = None
+        for name, spec in load.LOOKUP_SPECS.items():
+            ids = src.read(spark, name).select(F.col(spec.key).cast("bigint").alias("id"))
+            after = merged[spec.name].select(F.col(spec.key).alias("id"), F.col(spec.unique[0]).alias("name"), ACTION)
+            action = F.col(ACTION)
+            rows = ids.join(after, "id", "left").select(
+                F.lit(name).alias("dimension"), "id", "name",
+                F.when(action == INSERT, "inserted").when(action == UPDATE, "updated").when(action == SAME, "unchanged")
+                .otherwise("refused").alias("outcome"))
+            outcomes = rows if outcomes is None else outcomes.unionByName(rows)
+        tx.replace("lookup_refresh", outcomes)
+        validate(tx, [spec.name for spec in load.LOOKUP_SPECS.values()])
+        tx.set_meta(last_load="refresh")
+
+    _run(wh, body)
+    return wh.read("lookup_refresh")
+
+
 # ---------------------------------------------------------------------------
 # Weekly catch-up
 # ---------------------------------------------------------------------------
