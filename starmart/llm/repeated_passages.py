@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from starmart.llm.spread import spread_join
 from starmart.llm.text import lower_table, mix, text_bytes, text_slices, word_hashes, words
+from starmart.sources.files import scratch_root
 
 IS_WORD = np.zeros(256, bool)
 IS_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
@@ -72,10 +74,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
                 [ids, *(pa.array(x.astype(np.int32) if x.dtype == np.int64 and not c.startswith("digest") else x) for c, x in units.items())],
                 names=["doc_id", *units])
 
+    scratch_root(docs.sparkSession)
     ids = docs.select(F.col("doc_id").cast("long"), "text")
     units = ids.mapInArrow(cut, UNITS)
-    shared = units.groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1")
-    repeated = units.join(shared, ["digest_a", "digest_b"]).where("again or doc_id > keeper")
+    shared = units.groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1").checkpoint()
+    repeated = spread_join(units, shared, ["digest_a", "digest_b"], ["doc_id", "unit"]).where("again or doc_id > keeper")
     runs = repeated.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("unit", "start", "end", "words"))).alias("units"))
 
     def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
