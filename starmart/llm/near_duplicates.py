@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from starmart.llm.components import connected_components
+from starmart.llm.spread import spread_join
 from starmart.llm.text import WHITE_SPACE, lower_table, mix, text_bytes, text_slices, word_hashes, words
 from starmart.sources.files import scratch_root
 
@@ -116,8 +117,8 @@ def shared_lists(docs: DataFrame, columns: list[str]) -> DataFrame:
     """
     posts = docs.select("doc_id", "component", F.explode("prefix").alias("key"))
     lists = posts.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                     F.count("*").alias("n")).where("low <> high")
-    rows = posts.join(lists, "key").select("key", "doc_id", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+                                     F.count("*").alias("n")).where("low <> high").select("key", "n").checkpoint()
+    rows = spread_join(posts, lists, ["key"], ["doc_id"]).select("key", "doc_id", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc_id")
