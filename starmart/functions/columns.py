@@ -26,6 +26,11 @@ def calendar_year(d: Column | str) -> Column:
     return F.year(col(d)).cast("int")
 
 
+def order_month(d: Column | str) -> Column:
+    """Year and month of a date as one number, such as 201503."""
+    return (F.year(col(d)) * 100 + F.month(col(d))).cast("int")
+
+
 def line_profit_exact(sale_price: Column | str, units_sold: Column | str, unit_cost: Column | str) -> Column:
     """``sale_price - units_sold * unit_cost`` in exact decimal arithmetic.
 

@@ -41,30 +41,39 @@ def extract_kpis(spark: SparkSession, source: Source | str, start_year: int) ->
     return since(as_source(source).read(spark, "sales_kpi"), "sales_year", int(start_year))
 
 
-def extract_sales(spark: SparkSession, source: Source | str, start_date: dt.date | str,
-                  as_of: AsOf = None, narrow: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Orders whose current version is dated on or after ``start_date`` and the
-    current version of exactly their lines: ``(orders, lines)``, without landing times.
-
-    With ``narrow`` (for a window that is a small part of the history) only orders
-    with some version dated on or after the start, and only lines with some version
-    naming such an order, are reduced to current versions; the start filter goes into
-    the scan.  Without it (a first load from the floor, where nearly everything
-    qualifies) every record is reduced once and then filtered.
-    """
-    src = as_source(source)
+def extract_orders(spark: SparkSession, source: Source | str, start_date: dt.date | str, as_of: AsOf = None,
+                   narrow: bool = True) -> DataFrame:
+    """Orders whose current version is dated on or after ``start_date``, without landing times.
+
+    With ``narrow`` (for a window that is a small part of the history) only orders with some version dated on or after
+    the start are reduced to current versions; the start filter goes into the scan."""
     start = start_date if isinstance(start_date, dt.date) else dt.date.fromisoformat(str(start_date))
-    versions = src.read(spark, "sales_order", as_of)
+    versions = as_source(source).read(spark, "sales_order", as_of)
     if narrow:
         candidates = versions.where(F.col("sales_order_date") >= F.lit(start)).select("sales_order_id").distinct()
         versions = children_of(versions, candidates, "sales_order_id")
     orders = current_versions(versions, "sales_order_id")
-    orders = orders.where(F.col("sales_order_date") >= F.lit(start)).drop(LANDED_AT)
-    all_line_versions = src.read(spark, "sales_order_line", as_of)
+    return orders.where(F.col("sales_order_date") >= F.lit(start)).drop(LANDED_AT)
+
+
+def extract_lines(spark: SparkSession, source: Source | str, orders: DataFrame, as_of: AsOf = None,
+                  narrow: bool = True) -> DataFrame:
+    """Lines whose current version belongs to one of ``orders``, without landing times.
+
+    With ``narrow`` only lines with some version naming such an order are reduced to current versions. ``orders`` is
+    then read twice, so pass a stored table."""
+    versions = as_source(source).read(spark, "sales_order_line", as_of)
     if narrow:
-        candidate_lines = children_of(all_line_versions, orders, "sales_order_id").select("line_item_id").distinct()
-        all_line_versions = children_of(all_line_versions, candidate_lines, "line_item_id")
-    lines = current_versions(all_line_versions, "line_item_id")
+        candidates = children_of(versions, orders, "sales_order_id").select("line_item_id").distinct()
+        versions = children_of(versions, candidates, "line_item_id")
     # The current version decides: a line that moved to an order not staged is not staged.
-    lines = children_of(lines, orders, "sales_order_id").drop(LANDED_AT)
-    return orders, lines
+    return children_of(current_versions(versions, "line_item_id"), orders, "sales_order_id").drop(LANDED_AT)
+
+
+def extract_sales(spark: SparkSession, source: Source | str, start_date: dt.date | str,
+                  as_of: AsOf = None, narrow: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Orders from ``start_date`` on and exactly their lines: ``(orders, lines)``.
+
+    Loads store the orders first and extract the lines against them (see ``extract_lines``)."""
+    orders = extract_orders(spark, source, start_date, as_of, narrow)
+    return orders, extract_lines(spark, source, orders, as_of, narrow)

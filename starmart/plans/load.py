@@ -253,6 +253,20 @@ def cost_per_product_country(costs: DataFrame) -> DataFrame:
     )
 
 
+def enrich_orders(orders: DataFrame, sales_regions: DataFrame, dim_date: DataFrame,
+                  dim_sales_person: DataFrame) -> DataFrame:
+    """Add to orders what their lines take from them: country and segment of the assignment, the calendar day, and
+    whether salesperson and day are known.
+
+    Orders are a fraction of the lines, so a busy assignment or salesperson is looked up before the lines multiply it.
+    """
+    regions = sales_regions.select("sales_region_id", "country_id", "segment_id")
+    calendar = dim_date.select(F.col("date_id").alias("date_order_id"), F.lit(True).alias("_in_cal"))
+    enriched = flag_known(orders.join(regions, "sales_region_id", "left"),
+                          "sales_person_id", dim_sales_person, "sales_person_id", "_person_ok")
+    return enriched.withColumn("date_order_id", date_key("sales_order_date")).join(calendar, "date_order_id", "left")
+
+
 def enrich_sales_lines(lines: DataFrame, orders: DataFrame, sales_regions: DataFrame,
                        product_costs: DataFrame, dim_product: DataFrame, dim_promotion: DataFrame,
                        dim_date: DataFrame, dim_sales_person: DataFrame) -> DataFrame:
@@ -265,8 +279,8 @@ def enrich_sales_lines(lines: DataFrame, orders: DataFrame, sales_regions: DataF
     """
     o = orders.select("sales_order_id", "sales_order_date", "sales_person_id", "sales_region_id",
                       F.lit(True).alias("_order_found"))
-    return enrich_matched_lines(lines.join(o, "sales_order_id", "left"), sales_regions, product_costs,
-                                dim_product, dim_promotion, dim_date, dim_sales_person)
+    matched = lines.join(enrich_orders(o, sales_regions, dim_date, dim_sales_person), "sales_order_id", "left")
+    return cost_lines(matched, product_costs, dim_product, dim_promotion, lines)
 
 
 def enrich_matched_lines(matched: DataFrame, sales_regions: DataFrame, product_costs: DataFrame,
@@ -275,19 +289,21 @@ def enrich_matched_lines(matched: DataFrame, sales_regions: DataFrame, product_c
     """Enrich lines already matched to their order (``sales_order_date``,
     ``sales_person_id``, ``sales_region_id`` and an ``_order_found`` flag that is null
     when the order is missing).  ``keep`` lists extra columns to carry through."""
-    # Only the assignments and products of these lines matter; narrowing the master
-    # tables first keeps a small load from aggregating every cost row.
-    regions = sales_regions.select("sales_region_id", "country_id", "segment_id").join(
-        matched.select("sales_region_id").distinct(), "sales_region_id", "left_semi")
-    enriched = matched.join(regions, "sales_region_id", "left")
-    costs = product_costs.join(matched.select("product_id").distinct(), "product_id", "left_semi")
-    enriched = enriched.join(cost_per_product_country(costs), ["product_id", "country_id"], "left")
+    return cost_lines(enrich_orders(matched, sales_regions, dim_date, dim_sales_person), product_costs, dim_product,
+                      dim_promotion, keep=keep)
+
+
+def cost_lines(matched: DataFrame, product_costs: DataFrame, dim_product: DataFrame, dim_promotion: DataFrame,
+               staged: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Add cost, profit and the reason of refusal to lines that carry the columns of ``enrich_orders``.
+
+    ``staged`` is a stored table with the ``product_id`` of all these lines. A small load then aggregates only the
+    costs of its own products."""
+    if staged is not None:
+        product_costs = product_costs.join(staged.select("product_id").distinct(), "product_id", "left_semi")
+    enriched = matched.join(cost_per_product_country(product_costs), ["product_id", "country_id"], "left")
     enriched = flag_known(enriched, "product_id", dim_product, "product_id", "_product_ok")
     enriched = flag_known(enriched, "promotion_id", dim_promotion, "promotion_id", "_promotion_ok")
-    enriched = flag_known(enriched, "sales_person_id", dim_sales_person, "sales_person_id", "_person_ok")
-    calendar = dim_date.select(F.col("date_id").alias("_cal_id"), F.lit(True).alias("_in_cal"))
-    enriched = enriched.withColumn("date_order_id", date_key("sales_order_date"))
-    enriched = enriched.join(calendar, F.col("date_order_id") == F.col("_cal_id"), "left")
     enriched = enriched.withColumn("profit", line_profit("sale_price", "units_sold", "_unit_cost"))
     reason = first_reason(
         (F.col("_order_found").isNull(), "missing_order"),
@@ -316,7 +332,8 @@ def load_sales(enriched: DataFrame, target: DataFrame | None = None) -> LoadResu
 
 __all__ = [
     "ACTION", "INSERT", "KEEP", "SAME", "UPDATE", "AlreadyLoaded", "LOOKUP_SPECS", "LoadResult", "ensure_new_keys",
-    "SALES_REJECT_REASONS", "cost_per_product_country", "enrich_matched_lines", "enrich_sales_lines", "first_reason",
+    "SALES_REJECT_REASONS", "cost_lines", "cost_per_product_country", "enrich_matched_lines", "enrich_orders",
+    "enrich_sales_lines", "first_reason",
     "flag_known", "load_kpis", "load_lookup", "load_product_costs", "load_promotions",
     "load_sales", "load_sales_people", "load_sales_regions",
 ]

@@ -7,20 +7,22 @@ new rows are validated, and the manifest is published only when everything passe
 A failure leaves every table as it was; a rerun after a stop starts from the last
 published version and gives the same result.
 
-The sales fact is stored one folder per order year.  An incremental load finds the
-years that hold or receive its staged lines with a two-column scan, rewrites only
-those years, and validates only the rows it adds or changes.
+The sales fact is stored one folder per order month.  An incremental load finds the
+months that hold or receive its staged lines with one join over their id range, rewrites
+only those months, and validates only the rows it adds or changes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import calendar_year, null_safe_differs
+from starmart.functions.columns import null_safe_differs, order_month
 from starmart.operators.calendar import generate_calendar
 from starmart.operators.merge import ACTION, INSERT, SAME, UPDATE, upsert
 from starmart.plans import extract, load
@@ -185,10 +187,10 @@ def sales_cursor(read_years, years: list[int], floor) -> dt.date:
 
 def step_sales(spark: SparkSession, tx: Transaction, src: Source, cursor: dt.date, as_of: AsOf = None) -> dict:
     """Stage orders dated from ``cursor`` (inclusive) and their lines, enrich them once,
-    and upsert the accepted lines into the affected years of the sales fact."""
-    orders, lines = extract.extract_sales(spark, src, cursor, as_of, narrow=bool(tx.years("fact_sales")))
-    orders = _stage(tx, "stage_sales_order", orders)
-    lines = _stage(tx, "stage_sales_order_line", lines)
+    and upsert the accepted lines into the affected months of the sales fact."""
+    narrow = bool(tx.years("fact_sales"))
+    orders = _stage(tx, "stage_sales_order", extract.extract_orders(spark, src, cursor, as_of, narrow))
+    lines = _stage(tx, "stage_sales_order_line", extract.extract_lines(spark, src, orders, as_of, narrow))
     enriched = load.enrich_sales_lines(
         lines, orders, tx.read("fact_sales_region"), tx.read("fact_product_cost"), tx.read("dim_product"),
         tx.read("dim_promotion"), tx.read("dim_date"), tx.read("dim_sales_person"))
@@ -200,47 +202,37 @@ def step_sales(spark: SparkSession, tx: Transaction, src: Source, cursor: dt.dat
 
 
 def upsert_sales(tx: Transaction, accepted: DataFrame) -> dict:
-    """Merge accepted fact rows into the sales fact, rewriting only affected years.
-
-    Known lines keep country, segment and order id.  A line whose order changed year
-    leaves its old year, so it appears once.  Returns counts of inserted and updated
-    lines and the rewritten years."""
-    years_now = tx.years("fact_sales")
-    key = FACT_SALES.key
-    seen = accepted.agg(F.collect_set(calendar_year("sales_order_date")).alias("years"),
+    """Merge accepted fact rows into the sales fact, rewriting only affected months.
+
+    Known lines keep country, segment and order id.  A line whose order changed month
+    leaves its old month, so it appears once.  Returns counts of inserted and updated
+    lines and the rewritten months."""
+    loaded = bool(tx.years("fact_sales"))
+    key, nothing = FACT_SALES.key, {"inserted": 0, "updated": 0, "months": []}
+    seen = accepted.agg(F.collect_set(order_month("sales_order_date")).alias("months"), F.count(F.lit(1)).alias("rows"),
                         F.min(key).alias("lo"), F.max(key).alias("hi")).collect()[0]
-    new_years = list(seen["years"])
-    if years_now and seen["lo"] is not None:
+    if not seen["rows"]:
+        return nothing
+    affected, matched, updated = set(seen["months"]), 0, 0
+    if loaded:
         # The literal key range goes into the scan, so row-group statistics skip files
-        # and row groups that cannot hold a staged line; the semi join is exact.
+        # and row groups that cannot hold a staged line.
         fact = tx.read("fact_sales").where(F.col(key).between(seen["lo"], seen["hi"]))
-        located = fact.select(key, "sales_order_date").join(accepted.select(key), key, "left_semi")
-        old_years = [r[0] for r in located.select(calendar_year("sales_order_date")).distinct().collect()]
-    else:
-        old_years = []
-    affected = sorted(set(new_years) | set(old_years))
-    if not affected:
-        return {"inserted": 0, "updated": 0, "years": []}
-    current = tx.read("fact_sales", years=affected)
-    if years_now:
-        existing = current.join(accepted.select(key), key, "left_semi")
-        staged = accepted.select(*[F.col(c).alias(f"s__{c}") for c in FACT_SALES.columns])
-        pairs = existing.join(staged, F.col(key) == F.col(f"s__{key}"))
-        changed = F.lit(False)
-        for c in FACT_SALES.update_columns:
-            changed = changed | null_safe_differs(F.col(c), F.col(f"s__{c}"))
-        counts = pairs.agg(F.count(F.lit(1)).alias("matched"), F.count_if(changed).alias("updated")).collect()[0]
-        matched, updated = counts["matched"], counts["updated"]
-    else:
-        matched, updated = 0, 0
-    inserted = accepted.count() - matched
+        staged = accepted.select(*[F.col(c).alias(f"s__{c}") for c in (key, *FACT_SALES.update_columns)])
+        changed = reduce(or_, [null_safe_differs(F.col(c), F.col(f"s__{c}")) for c in FACT_SALES.update_columns])
+        found = fact.join(staged, F.col(key) == F.col(f"s__{key}")).agg(
+            F.collect_set(order_month("sales_order_date")).alias("months"), F.count(F.lit(1)).alias("matched"),
+            F.count_if(changed).alias("updated")).collect()[0]
+        affected, matched, updated = affected | set(found["months"]), found["matched"], found["updated"]
+    inserted = seen["rows"] - matched
     if inserted == 0 and updated == 0:
-        return {"inserted": 0, "updated": 0, "years": []}
+        return nothing
+    months = sorted(affected)
     merged = load.load_sales(accepted.withColumn(REASON, F.lit(None).cast("string")),
-                             current if years_now else None).rows()
-    tx.replace_years("fact_sales", merged, "sales_order_date", affected, FACT_SALES.schema, sort_by=FACT_CLUSTER,
-                     then_by=FACT_ORDER)
-    return {"inserted": inserted, "updated": updated, "years": affected}
+                             tx.read("fact_sales", months=months) if loaded else None).rows()
+    tx.replace_months("fact_sales", merged, "sales_order_date", months, FACT_SALES.schema, sort_by=FACT_CLUSTER,
+                      then_by=FACT_ORDER)
+    return {"inserted": inserted, "updated": updated, "months": months}
 
 
 def validate(tx: Transaction, tables: list[str] | None = None, overrides: dict | None = None) -> None:
@@ -354,8 +346,8 @@ def _require_loaded(wh: Warehouse) -> None:
 def _incremental_body(spark: SparkSession, tx: Transaction, src: Source, floor, reload_from, as_of) -> dict:
     cursor = _date(reload_from) or sales_cursor(tx.read_years_fn("fact_sales"), tx.years("fact_sales"), floor)
     counts = step_sales(spark, tx, src, cursor, as_of)
-    if counts["years"]:
-        # Every year holding or receiving a staged line was rewritten, so keys stay
+    if counts["months"]:
+        # Every month holding or receiving a staged line was rewritten, so keys stay
         # unique by construction; the rules are checked on the staged rows.
         staged = tx.read("stage_fact_sales").where(F.col(REASON).isNull()).select(*FACT_SALES.columns)
         assert_valid(warehouse_violations(tx.read, ["fact_sales"], {"fact_sales": staged}))

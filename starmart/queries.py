@@ -311,7 +311,7 @@ def refresh_master_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_clustered_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = scratch_copy(spark, source_dir)
     tx = wh.begin()
-    tx.replace_years("fact_sales", tx.read("fact_sales"), "sales_order_date", None, FACT_SALES.schema,
+    tx.replace_months("fact_sales", tx.read("fact_sales"), "sales_order_date", None, FACT_SALES.schema,
                      sort_by=pipeline.FACT_CLUSTER, then_by=pipeline.FACT_ORDER)
     tx.replace("fact_kpi", cluster(tx.read("fact_kpi"), ["country_id", "segment_id"]), FACT_KPI.schema)
     tx.commit()
@@ -632,8 +632,5 @@ def stream_yearly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @job
 def stream_weekly_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = Warehouse(spark, files.new_scratch_dir(spark, "order-stream"))
-    order_stream.prepare(wh)
     orders = order_stream.order_stream(spark, source_dir, "sales_order.parquet")
-    order_stream.stream_weekly_order_counts(wh, orders, files.new_scratch_dir(spark, "order-stream-checkpoint"))
-    return order_stream.weekly_counts(wh)
+    return order_stream.stream_weekly_order_counts(orders, files.new_scratch_dir(spark, "order-stream"))

@@ -8,8 +8,8 @@ numbered manifest file with create-if-absent.  Readers always see one complete
 version; a failed or interrupted run leaves the previous version untouched, and a
 second concurrent writer fails instead of interleaving.
 
-The sales fact is stored one folder per order year, so an incremental load rewrites
-only the years it touches and a reader of one year reads only that year's folders.
+The sales fact is stored one folder per order month inside its year, so an incremental
+load rewrites only the months it touches and a reader of one year reads only that year's folders.
 """
 
 from __future__ import annotations
@@ -22,19 +22,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions.columns import order_month
 from starmart.sources import files
 
 MANIFEST_DIR = "_manifest"
-YEAR_FOLDER = "order_year"
+YEAR_FOLDER, MONTH_FOLDER = "order_year", "order_month"
 
 
 @dataclass
 class Part:
     path: str
     year: int | None = None
+    month: int | None = None  # with its year, such as 201503
 
     def to_json(self) -> dict:
-        return {"path": self.path, "year": self.year}
+        return {"path": self.path, "year": self.year, "month": self.month}
 
 
 class PublishConflict(RuntimeError):
@@ -102,7 +104,8 @@ def _schema_of(state: dict, name: str) -> T.StructType:
     return T.StructType.fromJson(json.loads(state["schemas"][name]))
 
 
-def read_parts(spark: SparkSession, state: dict, name: str, years: list[int] | None = None) -> DataFrame:
+def read_parts(spark: SparkSession, state: dict, name: str, years: list[int] | None = None,
+               months: list[int] | None = None) -> DataFrame:
     if name not in state["tables"]:
         raise KeyError(f"table {name} is not in the warehouse")
     schema = _schema_of(state, name)
@@ -110,6 +113,9 @@ def read_parts(spark: SparkSession, state: dict, name: str, years: list[int] | N
     if years is not None:
         wanted = set(years)
         parts = [p for p in parts if p.year in wanted]
+    if months is not None:
+        chosen = set(months)
+        parts = [p for p in parts if p.month in chosen]
     if not parts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[p.path for p in parts])
@@ -132,8 +138,8 @@ class Transaction:
     def pending_state(self) -> dict:
         return {"version": None, "tables": self.tables, "schemas": self.schemas, "meta": self.meta}
 
-    def read(self, name: str, years: list[int] | None = None) -> DataFrame:
-        return read_parts(self.spark, self.pending_state(), name, years)
+    def read(self, name: str, years: list[int] | None = None, months: list[int] | None = None) -> DataFrame:
+        return read_parts(self.spark, self.pending_state(), name, years, months)
 
     def has(self, name: str) -> bool:
         return name in self.tables
@@ -179,38 +185,37 @@ class Transaction:
         self.schemas.setdefault(name, json.dumps(schema.jsonValue()))
         self.changed.add(name)
 
-    def replace_years(self, name: str, df: DataFrame, date_column: str, years: list[int] | None,
-                      schema: T.StructType, sort_by: list[str] | None = None, then_by: list[str] | None = None) -> None:
-        """Write ``df`` as one folder per year of ``date_column``.
+    def replace_months(self, name: str, df: DataFrame, date_column: str, months: list[int] | None,
+                       schema: T.StructType, sort_by: list[str] | None = None, then_by: list[str] | None = None) -> None:
+        """Write ``df`` as one folder per month of ``date_column``, inside a folder per year.
 
-        ``years`` lists the years ``df`` replaces; their old folders leave the table,
+        ``months`` lists the months (such as 201503) ``df`` replaces; their old folders leave the table,
         even when ``df`` has no rows for them.  ``None`` replaces the whole table.
         Rows are grouped into files by ``sort_by`` and sorted by it, then by ``then_by``.
         """
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        out = out.withColumn(YEAR_FOLDER, F.year(F.col(date_column)))
+        folders = [YEAR_FOLDER, MONTH_FOLDER]
+        out = out.withColumn(YEAR_FOLDER, F.year(date_column)).withColumn(MONTH_FOLDER, order_month(date_column))
         if sort_by:
-            # Rebalancing lets adaptive execution split a hot (year, country, segment)
+            # Rebalancing lets adaptive execution split a hot (month, country, segment)
             # across tasks; each file is then sorted so its min/max statistics prune.
-            out = out.hint("rebalance", YEAR_FOLDER, *sort_by).sortWithinPartitions(
-                YEAR_FOLDER, *sort_by, *(then_by or []))
+            out = out.hint("rebalance", *folders, *sort_by).sortWithinPartitions(*folders, *sort_by, *(then_by or []))
         folder = self._new_folder(name)
-        out.write.mode("errorifexists").partitionBy(YEAR_FOLDER).parquet(folder)
+        out.write.mode("errorifexists").partitionBy(*folders).parquet(folder)
         new_parts = []
-        for entry in files.list_names(self.spark, folder):
-            if entry.startswith(YEAR_FOLDER + "="):
-                year_text = entry.split("=", 1)[1]
-                year = None if year_text == "__HIVE_DEFAULT_PARTITION__" else int(year_text)
-                new_parts.append(Part(f"{folder}/{entry}", year).to_json())
-        if years is None:
-            kept = []
-        else:
-            gone = set(years)
-            kept = [p for p in self.tables.get(name, []) if p["year"] not in gone]
+        for year in self._partitions(folder, YEAR_FOLDER):
+            for month in self._partitions(f"{folder}/{year}", MONTH_FOLDER):
+                values = [None if x.endswith("__HIVE_DEFAULT_PARTITION__") else int(x.split("=")[1]) for x in (year, month)]
+                new_parts.append(Part(f"{folder}/{year}/{month}", *values).to_json())
+        gone = None if months is None else set(months)
+        kept = [] if gone is None else [p for p in self.tables.get(name, []) if p["month"] not in gone]
         self.tables[name] = kept + new_parts
         self.schemas[name] = json.dumps(schema.jsonValue())
         self.changed.add(name)
 
+    def _partitions(self, folder: str, column: str) -> list[str]:
+        return [entry for entry in files.list_names(self.spark, folder) if entry.startswith(column + "=")]
+
     def set_meta(self, **values) -> None:
         self.meta.update(values)
 
@@ -276,7 +281,7 @@ def create_warehouse(warehouse: Warehouse, schemas: dict[str, T.StructType], res
 
 
 def compact_table(warehouse: Warehouse, name: str, date_column: str | None = None) -> int:
-    """Rewrite a table that has grown by appends into one folder (one per year when
+    """Rewrite a table that has grown by appends into one folder (one per month when
     ``date_column`` is given) and publish it; the rows are unchanged and earlier
     folders stay for readers of earlier versions."""
     tx = warehouse.begin()
@@ -284,7 +289,7 @@ def compact_table(warehouse: Warehouse, name: str, date_column: str | None = Non
         current = tx.read(name)
         schema = current.schema
         if date_column:
-            tx.replace_years(name, current, date_column, None, schema)
+            tx.replace_months(name, current, date_column, None, schema)
         else:
             tx.replace(name, current, schema)
         return tx.commit()

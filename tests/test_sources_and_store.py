@@ -53,7 +53,7 @@ def test_replace_append_clone_and_years(spark, tmp_path):
     assert wh.read("t").count() == 5 and copy.read("t").count() == 1
     tx = wh.begin()
     dated = spark.sql("SELECT id, date_add(DATE'2015-12-30', CAST(id AS INT)) AS d FROM range(5)")
-    tx.replace_years("dated", dated, "d", None, dated.schema, sort_by=["id"])
+    tx.replace_months("dated", dated, "d", None, dated.schema, sort_by=["id"])
     tx.commit()
     assert wh.begin().years("dated") == [2015, 2016]
     assert wh.read("dated", years=[2016]).count() == 3
