@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.layout import cluster
-from starmart.plans import audits, history, landing, pipeline, replay, reports
+from starmart.plans import audits, history, landing, pipeline, repair, replay, reports
 from starmart.plans.extract import extract_kpis as _extract_kpis
 from starmart.plans.extract import extract_master_data as _extract_master_data
 from starmart.plans.extract import extract_promotions as _extract_promotions
@@ -286,6 +286,13 @@ def reload_sales_window(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("fact_sales")
 
 
+@job
+def repair_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = scratch_copy(spark, source_dir, EARLIER_LOAD)
+    pipeline.incremental_sales_load(spark, wh, _source(source_dir))
+    return repair.repair_sales_fact(spark, wh, _source(source_dir))
+
+
 @job
 def rebuild_from_year(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = scratch_copy(spark, source_dir)
