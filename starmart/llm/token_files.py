@@ -57,7 +57,7 @@ class WordEncoder:
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
         new = [w for w in needed if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
