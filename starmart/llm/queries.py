@@ -88,12 +88,18 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_document_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Passages of 25 words or more that an earlier document has too: how many, their words, and where they lie."""
+    """Passages of 25 words or more that an earlier document has too: how many, their words, and where they lie.
+
+    ``n_repeats`` and ``repeats`` do the same for every repeated line or sentence, however short.
+    """
     found = repeated_passages.repeated_passages(table(spark, source_dir, "documents"))
-    spans = F.transform("passages", lambda p: F.concat_ws(":", p["start"], p["end"]))
+
+    def places(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["start"], s["end"])), ",")
+
     return found.select("doc_id", F.size("passages").cast("long").alias("n_passages"),
                         F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["words"]).alias("n_words"),
-                        F.array_join(spans, ",").alias("spans"))
+                        places("passages").alias("spans"), F.size("repeats").cast("long").alias("n_repeats"), places("repeats").alias("repeats"))
 
 
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Texts are cut at line ends and after full stops, question and exclamation marks. A unit is compared by its words
 only: A-Z count as a-z, and signs and white space do not matter. The digests of all units meet in one grouped
-minimum, which names the document that keeps the unit. A document's repeated neighbours join into passages, and
-only passages of some length are removed, so common short phrases stay.
+minimum, which names the document that keeps the unit. Every other occurrence is reported. Repeated neighbours join
+into passages, and those of some length are marked: they tell long copies from common short phrases.
 """
 
 from __future__ import annotations
@@ -57,13 +57,20 @@ def text_units(text: pa.Array) -> dict[str, np.ndarray]:
             "end": letters[ends[begin + size - 1]] - shift, "words": size, "again": again, "digest_a": digests[0], "digest_b": digests[1]}
 
 
+def span_lists(row: np.ndarray, n_rows: int, **fields: np.ndarray) -> pa.ListArray:
+    """One list of structs for each of ``n_rows`` rows; ``row`` (ascending) says where each struct belongs."""
+    spans = pa.StructArray.from_arrays([pa.array(x if x.dtype == bool else x.astype(np.int32)) for x in fields.values()], names=list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(n_rows + 1)).astype(np.int32), spans)
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
-    """``doc_id`` and ``passages`` to remove: start, end (code points, end exclusive) and words, in text order.
+    """``doc_id``, its ``repeats`` and its long ``passages``: start, end (code points, end exclusive) and words, in text order.
 
-    The document of smallest id keeps a unit, at its first place there; every other occurrence is a repetition.
-    Repetitions next to each other form a passage, which counts from ``least_words`` words on. ``docs`` has
-    ``doc_id`` (unique) and ``text``; other columns are ignored. Each document gives one row; texts that are
-    null or without words have no passages.
+    The document of smallest id keeps a unit, at its first place there; every other occurrence is a repetition, and
+    ``repeats`` has them all, whatever their length. Without them each unit is left once in all texts. Repetitions
+    next to each other form a passage. Those of ``least_words`` words or more are in ``passages``, and their units
+    have ``long`` set in ``repeats``. ``docs`` has ``doc_id`` (unique) and ``text``; other columns are ignored. Each
+    document gives one row; texts that are null or without words have neither.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,15 +97,15 @@ def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
             new[1:] = (np.diff(unit) != 1) | (np.diff(row) != 0)
             begin = np.flatnonzero(new)
             last = np.append(begin[1:], len(unit))[: len(begin)] - 1
+            sizes = last - begin + 1
             total = np.add.reduceat(size, begin) if len(begin) else size
             keep = total >= least_words
+            repeats = span_lists(row, len(lists), start=start, end=end, words=size, long=np.repeat(keep, sizes))
             begin, last, total = begin[keep], last[keep], total[keep]
-            passages = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (start[begin], end[last], total)],
-                                                  names=["start", "end", "words"])
-            at = np.searchsorted(row[begin], np.arange(len(lists) + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(at, passages)], names=["doc_id", "passages"])
+            passages = span_lists(row[begin], len(lists), start=start[begin], end=end[last], words=total)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), repeats, passages], names=["doc_id", "repeats", "passages"])
 
-    kind = "array<struct<start:int,end:int,words:int>>"
-    found = runs.mapInArrow(join_runs, f"doc_id long, passages {kind}")
+    kinds = {"repeats": "array<struct<start:int,end:int,words:int,long:boolean>>", "passages": "array<struct<start:int,end:int,words:int>>"}
+    found = runs.mapInArrow(join_runs, "doc_id long, " + ", ".join(f"{c} {kind}" for c, kind in kinds.items()))
     return ids.select("doc_id").join(found, "doc_id", "left").select(
-        "doc_id", F.coalesce("passages", F.array().cast(kind)).alias("passages"))
+        "doc_id", *(F.coalesce(c, F.array().cast(kind)).alias(c) for c, kind in kinds.items()))

@@ -117,6 +117,15 @@ def test_repeated_passages(spark):
     assert [sum(p.words for p in r.passages) for r in rows] == [0, 60, 0, 0, 0, 120]
 
 
+def test_short_repeats_are_reported_apart_from_long_passages(spark):
+    long = " ".join(WORDS[:30]) + "."
+    texts = ["Read more here.\n" + long, "New words.\nread more HERE!\nOther words.\nRead more here.", long + "\nLast line."]
+    rows = repeated_passages.repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    found = [[(texts[r.doc_id][s.start : s.end], s.words, s.long) for s in r.repeats] for r in rows]
+    assert found == [[], [("read more HERE", 3, False), ("Read more here", 3, False)], [(long[:-1], 30, True)]]
+    assert [len(r.passages) for r in rows] == [0, 0, 1]
+
+
 def test_licences(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/x.py", "code"), ("a/b/y.py", "Licensed under the Apache License, Version 2.0.\ncode"),
              ("a/b/z.py", None), ("c/w.py", "driving licence"), ("top.py", ""), (None, "All rights reserved.")]
