@@ -90,6 +90,7 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of 25 words or more that an earlier document has too: how many, their words, and where they lie.
 
+    In scripts written without spaces, passages count from 75 letters on.
     ``n_repeats`` and ``repeats`` do the same for every repeated line or sentence, however short.
     """
     found = repeated_passages.repeated_passages(table(spark, source_dir, "documents"))

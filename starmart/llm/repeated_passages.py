@@ -1,7 +1,7 @@
 """Repeated passages: hash lines and their sentences, keep the first occurrence of each, mark the rest.
 
-Texts are cut at line ends and after full stops, question and exclamation marks. A unit is compared by its words
-only: A-Z count as a-z, and signs and white space do not matter. The digests of all units meet in one grouped
+Texts are cut at line ends and after full stops, question and exclamation marks, those of other scripts included. A
+unit is compared by its words only: A-Z count as a-z, and signs and white space do not matter. The digests of all units meet in one grouped
 minimum, which names the document that keeps the unit. Every other occurrence is reported. Repeated neighbours join
 into passages, and those of some length are marked: they tell long copies from common short phrases.
 """
@@ -9,6 +9,7 @@ into passages, and those of some length are marked: they tell long copies from c
 from __future__ import annotations
 
 from collections.abc import Iterator
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +22,43 @@ from starmart.sources.files import scratch_root
 IS_WORD = np.zeros(256, bool)
 IS_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
-UNITS = "doc_id long, unit int, start int, end int, words int, again boolean, digest_a long, digest_b long"
+#: By code point up to U+FFFF: punctuation and spaces beyond ASCII, and those that end a sentence without a space after them.
+IS_SIGN = np.array([k > 127 and category(chr(k))[0] in "PZ" for k in range(1 << 16)])
+ENDS_SENTENCE = np.zeros(1 << 16, bool)
+ENDS_SENTENCE[[ord(c) for c in "。．！？｡।॥؟۔။។"]] = True
+#: Letters of scripts written without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = np.zeros(1 << 16, bool)
+for _first, _last in ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F)):
+    UNSPACED[_first : _last + 1] = ~IS_SIGN[_first : _last + 1]
+
+UNITS = "doc_id long, unit int, start int, end int, words int, letters int, again boolean, digest_a long, digest_b long"
+
+
+def wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters of two and three UTF-8 bytes: first byte's place, size, code point."""
+    at = np.flatnonzero((data >= 0xC0) & (data < 0xF0))
+    size = 2 + (data[at] >= 0xE0)
+    low = [data[at + k].astype(np.int64) & 63 for k in (0, 1)]
+    third = data[np.minimum(at + 2, len(data) - 1)].astype(np.int64) & 63
+    return at, size, np.where(size == 2, (low[0] & 31) << 6 | low[1], (low[0] & 15) << 12 | low[1] << 6 | third)
 
 
 def text_units(text: pa.Array) -> dict[str, np.ndarray]:
     """The units of a slice of texts: row, number within the row, span in code points, words, 128-bit digest.
 
-    ``again`` marks a unit that the same text has before.
+    ``letters`` counts letters of scripts written without spaces. ``again`` marks a unit that the same text has before.
     """
     data, offsets = text_bytes(text)
     data = lower_table()[data]
-    starts, ends, first = words(data, offsets, IS_WORD)
+    letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    at, width, code = wide_characters(data)
+    unspaced = at[UNSPACED[code]]
     cuts = data == 10
+    cuts[at[ENDS_SENTENCE[code]]] = True
+    sign, width = at[IS_SIGN[code]], width[IS_SIGN[code]]
+    for k in range(3):
+        data[sign[width > k] + k] = 0
+    starts, ends, first = words(data, offsets, IS_WORD)
     cuts[1:] |= np.isin(data[:-1], list(b".!?")) & np.isin(data[1:], list(b" \t\r"))
     part = np.cumsum(cuts)[starts] if len(starts) else starts
     row = np.repeat(np.arange(len(text)), np.diff(first))
@@ -51,10 +77,11 @@ def text_units(text: pa.Array) -> dict[str, np.ndarray]:
     order = np.lexsort([digests[1], digests[0], row])
     again = np.zeros(len(begin), bool)
     again[order[1:]] = np.logical_and.reduce([x[order[1:]] == x[order[:-1]] for x in (row, *digests)])
-    letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    last = ends[begin + size - 1]
     shift = letters[offsets[row]]
     return {"row": row, "unit": np.arange(len(row)) - np.searchsorted(row, row), "start": letters[starts[begin]] - shift,
-            "end": letters[ends[begin + size - 1]] - shift, "words": size, "again": again, "digest_a": digests[0], "digest_b": digests[1]}
+            "end": letters[last] - shift, "words": size, "letters": np.searchsorted(unspaced, last) - np.searchsorted(unspaced, starts[begin]),
+            "again": again, "digest_a": digests[0], "digest_b": digests[1]}
 
 
 def span_lists(row: np.ndarray, n_rows: int, **fields: np.ndarray) -> pa.ListArray:
@@ -63,14 +90,15 @@ def span_lists(row: np.ndarray, n_rows: int, **fields: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(n_rows + 1)).astype(np.int32), spans)
 
 
-def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
+def repeated_passages(docs: DataFrame, least_words: int = 25, least_letters: int = 75) -> DataFrame:
     """``doc_id``, its ``repeats`` and its long ``passages``: start, end (code points, end exclusive) and words, in text order.
 
     The document of smallest id keeps a unit, at its first place there; every other occurrence is a repetition, and
     ``repeats`` has them all, whatever their length. Without them each unit is left once in all texts. Repetitions
-    next to each other form a passage. Those of ``least_words`` words or more are in ``passages``, and their units
-    have ``long`` set in ``repeats``. ``docs`` has ``doc_id`` (unique) and ``text``; other columns are ignored. Each
-    document gives one row; texts that are null or without words have neither.
+    next to each other form a passage. Long ones are in ``passages``, and their units have ``long`` set in ``repeats``.
+    A passage is long from ``least_words`` words on, or from ``least_letters`` letters of scripts written without
+    spaces, where a word is a whole phrase. ``docs`` has ``doc_id`` (unique) and ``text``; other columns are ignored.
+    Each document gives one row; texts that are null or without words have neither.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,20 +114,20 @@ def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
     units = ids.mapInArrow(cut, UNITS)
     shared = units.groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1").checkpoint()
     repeated = spread_join(units, shared, ["digest_a", "digest_b"], ["doc_id", "unit"]).where("again or doc_id > keeper")
-    runs = repeated.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("unit", "start", "end", "words"))).alias("units"))
+    runs = repeated.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("unit", "start", "end", "words", "letters"))).alias("units"))
 
     def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("units")
-            unit, start, end, size = (x.to_numpy().astype(np.int64) for x in lists.flatten().flatten())
+            unit, start, end, size, letters = (x.to_numpy().astype(np.int64) for x in lists.flatten().flatten())
             row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
             new = np.ones(len(unit), bool)
             new[1:] = (np.diff(unit) != 1) | (np.diff(row) != 0)
             begin = np.flatnonzero(new)
             last = np.append(begin[1:], len(unit))[: len(begin)] - 1
             sizes = last - begin + 1
-            total = np.add.reduceat(size, begin) if len(begin) else size
-            keep = total >= least_words
+            total, unspaced = (np.add.reduceat(x, begin) if len(begin) else x for x in (size, letters))
+            keep = (total >= least_words) | (unspaced >= least_letters)
             repeats = span_lists(row, len(lists), start=start, end=end, words=size, long=np.repeat(keep, sizes))
             begin, last, total = begin[keep], last[keep], total[keep]
             passages = span_lists(row[begin], len(lists), start=start[begin], end=end[last], words=total)

@@ -126,6 +126,17 @@ def test_short_repeats_are_reported_apart_from_long_passages(spark):
     assert [len(r.passages) for r in rows] == [0, 0, 1]
 
 
+def test_repeats_in_scripts_without_spaces(spark):
+    # Invented strings of letters, not sentences.
+    rng = np.random.default_rng(2)
+    chinese = ["".join(chr(c) for c in rng.integers(0x4E00, 0x9F00, 50)) for _ in range(3)]
+    thai = "".join(chr(c) for c in rng.integers(0x0E01, 0x0E2E, 90))
+    texts = [f"{chinese[0]}。{chinese[1]}！{chinese[2]}？", f"「{chinese[0]}。」{chinese[1]}。", f"{chinese[2]}。à", thai, "é\n" + thai]
+    rows = repeated_passages.repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[texts[r.doc_id][s.start : s.end] for s in r.repeats] for r in rows] == [[], chinese[:2], chinese[2:], [], [thai]]
+    assert [[texts[r.doc_id][s.start : s.end] for s in r.passages] for r in rows] == [[], [texts[1][1:-1]], [], [], [thai]]
+
+
 def test_licences(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/x.py", "code"), ("a/b/y.py", "Licensed under the Apache License, Version 2.0.\ncode"),
              ("a/b/z.py", None), ("c/w.py", "driving licence"), ("top.py", ""), (None, "All rights reserved.")]
