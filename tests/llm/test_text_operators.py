@@ -3,6 +3,7 @@
 import os
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -145,6 +146,29 @@ def test_licences(spark):
     assert found["c/w.py"] == found["top.py"] == (None, None) and len(found) == len(files)
 
 
+def test_whole_licence_texts_outrank_their_lines(spark):
+    texts = {k: (Path(license_scan.__file__).parent / "license_texts" / f"{k}.txt").read_text() for k in ("GPL-2.0", "BSD-3-Clause")}
+    header = """/*
+ * Copyright (C) 2001 Someone
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ */
+int main() { return 0; }
+"""
+    files = {"a/COPYING": texts["GPL-2.0"], "b/LICENSE": "Copyright (c) 2001, Someone\nAll rights reserved.\n\n" + texts["BSD-3-Clause"],
+             "c/two.c": header.replace("{}", "2"), "c/three.c": header.replace("{}", "3"), "a/x.c": "int x;"}
+    found = {r.path: r.license for r in license_scan.file_licenses(spark.createDataFrame(list(files.items()), "path string, text string")).collect()}
+    assert found == {"a/COPYING": "GPL-2.0", "a/x.c": "GPL-2.0", "b/LICENSE": "BSD-3-Clause", "c/two.c": "GPL-2.0", "c/three.c": "GPL-3.0"}
+
+
 def test_quality_learns_on_other_documents(spark):
     junk = [" ".join([w] * 12) + "!! ***" for w in WORDS[:60]]
     good = [" ".join(RNG.choice(WORDS, 40)) for _ in range(60)]
