@@ -109,6 +109,20 @@ def test_personal_data_forms(spark):
     assert personal_data.find_personal_data(documents(spark, ["no data", None])).where("size(spans) > 0").count() == 0
 
 
+def test_personal_data_in_other_forms_is_added(spark):
+    # Invented addresses and numbers.
+    rng = np.random.default_rng(3)
+    name = lambda: "".join(rng.choice(list("abcdefgh"), 6))
+    number = lambda n: "".join(rng.choice(list("123456789"), n))
+    strict = [f"Mail {name()}@{name()}.org or call +{number(2)} {number(3)} {number(3)} {number(4)} today" for _ in range(400)]
+    plain = [f"We meet {name()} (at) {name()} on 2024-{number(2)}-{number(2)} for item {number(12)}" for _ in range(400)]
+    asked = ["Mail anna (at) example.org today", "please call 555-123-4567 today"]
+    found = personal_data.find_personal_data(documents(spark, [*strict, *plain, *asked])).where("doc_id >= 400").collect()
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in found}
+    assert spans[800] == [("email", 5, 26)] and spans[801] == [("phone", 12, 24)]
+    assert sum(bool(spans[i]) for i in range(400, 800)) <= 8
+
+
 def test_repeated_passages(spark):
     passage = " ".join(WORDS[:30]) + ". " + " ".join(WORDS[30:60]) + "."
     loud = "".join(c.upper() if c.isascii() else c for c in passage)
