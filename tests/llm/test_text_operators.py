@@ -109,6 +109,13 @@ def test_personal_data_forms(spark):
     assert personal_data.find_personal_data(documents(spark, ["no data", None])).where("size(spans) > 0").count() == 0
 
 
+def test_numbers_with_few_separators_are_candidates(spark):
+    # Invented numbers.
+    texts = ["5551234567", "030 1234567", "(030) 1234567", "4111111111111111", "123 456", "1" * 30_000]
+    rows = personal_data.proposed(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [{c.match for c in r.candidates} for r in rows] == [{t} for t in texts[:4]] + [set(), {texts[5]}]
+
+
 def test_personal_data_in_other_forms_is_added(spark):
     # Invented addresses and numbers.
     rng = np.random.default_rng(3)
