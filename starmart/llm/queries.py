@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starmart.llm import (decontamination, embedding_dedup, near_duplicates, personal_data, piece_encoding,
-                          quality_ranking, repeated_passages, secret_scan, token_files)
+                          quality_ranking, ranked_search, repeated_passages, secret_scan, spelling_variants, token_files,
+                          vector_search)
 from starmart.sources.files import new_scratch_dir
 
 
@@ -116,3 +117,26 @@ def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     token_files.write_token_files(table(spark, source_dir, "documents"), path, token_files.tokenizer_path())
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest other embeddings, by Euclidean distance, of every hundredth one."""
+    vectors = table(spark, source_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def best_documents_for_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents whose terms match each benchmark item best."""
+    return ranked_search.ranked_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), k=10)
+
+
+def word_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of the documents with their near words and usual form.
+
+    One run in 31, chosen by a checksum of document and run, loses a letter first: known misspellings to find again.
+    """
+    words = spelling_variants.document_words(table(spark, source_dir, "documents"))
+    mark = F.crc32(F.concat_ws(":", "doc_id", "word").cast("binary"))
+    words = words.select("word", mark.alias("mark")).withColumn("cut", F.when(F.col("mark") % 31 == 0, (F.col("mark") % F.length("word")).cast("int")))
+    shorter = F.concat(F.expr("left(word, cut)"), F.expr("substring(word, cut + 2)"))
+    return spelling_variants.spelling_variants(words.select(F.when(F.col("cut").isNotNull(), shorter).otherwise(F.col("word")).alias("word")))
