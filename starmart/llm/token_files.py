@@ -8,9 +8,9 @@ files, so Spark's commit keeps a file set whole when executors are lost.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +19,30 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm.id_coder import decode_ids, encode_ids
-from starmart.llm.text import text_slices
+from starmart.llm.text import WHITE_SPACE, text_bytes, text_slices
 
 #: Ids of a record from which it is closed; bounds a task's memory.
 RECORD_IDS = 4_000_000
 #: Encoded words that a process remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
+
+#: New words encoded at once.
+NEW_WORDS = 50_000
 
 FILES = "shard int, shard_start long, doc_ids array<long>, sizes array<int>, data binary"
-#: White space as Unicode defines it. A new word starts where white space follows something else.
-WHITE = "\t-\r \x85\xa0  -     　"
-WORDS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+
+#: Kinds of bytes that tell where a text may be cut.
+WHITE, LETTER, STOP = (np.isin(np.arange(256), list(kind)) for kind in (WHITE_SPACE, ascii_letters.encode(), b",.;:!?'\")"))
+#: Second last bytes of white space outside ASCII, in UTF-8. Other characters have them too, which only makes longer words.
+WHITE_PARTS = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
+
+
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Whether a byte starts a word. Before it, byte-level BPE never joins anything: white space after other text, and marks after a letter."""
+    last = np.concatenate([[32, 32], data[:-1]]).astype(np.uint8)
+    before, last = last[:-1], last[1:]
+    solid = np.where(last < 128, ~WHITE[last], ~WHITE_PARTS[before])
+    return WHITE[data] & solid | STOP[data] & LETTER[last]
 
 
 class WordEncoder:
@@ -40,8 +53,13 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        marks = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if not (t.lstrip or t.rstrip or t.single_word)]
+        self.mark = marks[0] if marks else None
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     @classmethod
     def of(cls, tokenizer_file: str) -> WordEncoder:
@@ -50,16 +68,44 @@ class WordEncoder:
             cls.shared[tokenizer_file] = cls(tokenizer_file)
         return cls.shared[tokenizer_file]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers."""
-        words = [WORDS.findall(t) for t in texts]
-        needed = set(chain.from_iterable(words))
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words. They are joined by a special token, since one long text takes less time than many short ones."""
+        texts, parts, sizes = [w.decode() for w in words], [self.ids], []
+        for first in range(0, len(texts), NEW_WORDS):
+            some = texts[first : first + NEW_WORDS]
+            joined = self.mark[1].join(some) if self.mark else ""
+            if self.mark and joined.count(self.mark[1]) == len(some) - 1:
+                ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+                marks = np.flatnonzero(ids == self.mark[0])
+                sizes.append(np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1)
+                parts.append(np.delete(ids, marks))
+            else:
+                ids = [found.ids for found in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+                sizes.append(np.array([len(x) for x in ids]))
+                parts.append(np.fromiter(chain.from_iterable(ids), np.uint32))
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.ids = np.concatenate(parts)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each text has. ``texts`` are large strings without nulls."""
+        data, offsets = text_bytes(texts)
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        starts = np.append(word_starts(data), True)
+        starts[offsets] = True
+        cuts = np.flatnonzero(starts)
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
         if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        new = [w for w in needed if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+            self.forget()
+        if new := [w for w in distinct if w not in self.known]:
+            self.learn(new)
+        number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        sizes = self.ends[number + 1] - self.ends[number]
+        done = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(done[-1]) + np.repeat(self.ends[number] - done[:-1], sizes)]
+        return ids, np.diff(done[np.searchsorted(cuts, offsets)])
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -76,28 +122,26 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         tokenizer_file: a byte-level BPE tokenizer at the same path on every executor.
         end_id: appended to each document. It may also occur within one, so readers go by the stored sizes.
     """
-    end = np.array([end_id], "<u4").tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard = WordEncoder.of(tokenizer_file), TaskContext.get().partitionId()
-        doc_ids, ids, held, start = [], [], 0, 0
+        doc_ids, sizes, ids, held, start = [], [], [], 0, 0
 
         def record() -> pa.RecordBatch:
-            sizes = np.array([len(x) // 4 for x in ids], np.int32)
-            data = encode_ids(np.frombuffer(b"".join(ids), "<u4"))
+            data = encode_ids(np.concatenate(ids))
             return pa.RecordBatch.from_arrays(
                 [pa.array([shard], pa.int32()), pa.array([start], pa.int64()), pa.array([doc_ids], pa.list_(pa.int64())),
-                 pa.array([sizes], pa.list_(pa.int32())), pa.array([data], pa.binary())],
+                 pa.array([np.concatenate(sizes)], pa.list_(pa.int32())), pa.array([data], pa.binary())],
                 names=["shard", "shard_start", "doc_ids", "sizes", "data"])
 
         for batch in text_slices(batches):
             doc_ids += batch.column("doc_id").to_pylist()
-            new = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
-            ids += new
-            held += sum(map(len, new)) // 4
+            found, lengths = encoder.encode(batch.column("text"))
+            ids.append(np.insert(found, np.cumsum(lengths), end_id))
+            sizes.append(lengths + 1)
+            held += len(ids[-1])
             if held >= RECORD_IDS:
                 yield record()
-                doc_ids, ids, held, start = [], [], 0, start + held
+                doc_ids, sizes, ids, held, start = [], [], [], 0, start + held
         if doc_ids:
             yield record()
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from starmart.llm import (decontamination, embedding_dedup, license_scan, near_duplicates, personal_data, piece_encoding,
                           quality_ranking, repeated_passages, secret_scan, token_files)
@@ -201,6 +202,9 @@ def test_quality_learns_on_other_documents(spark):
     assert len(scores) == 122 and all(0 <= s <= 1 for s in scores.values())
     neutral = quality_ranking.learn_quality(docs, labels.where("quality = 1"))
     assert {round(r.score, 6) for r in quality_ranking.score_quality(docs, neutral).collect()} == {0.7}
+    unlearned = quality_ranking.learn_quality(docs, labels.limit(0))
+    assert {round(r.score, 6) for r in quality_ranking.score_quality(docs, unlearned).collect()} == {0.7}
+    assert quality_ranking.keep_good(docs.limit(0), quality_ranking.learn_quality(docs.limit(0), labels)).count() == 0
 
 
 @pytest.mark.parametrize("ids", [[], [0], [5] * 5000, list(range(3000)), [524287, 0] * 3000, RNG.integers(0, 50_000, 4097)])
@@ -218,10 +222,12 @@ def test_id_coder_finds_damage():
 
 @needs_tokenizers
 def test_token_files_keep_order_and_ids(spark, scratch):
-    token_files.write_token_files(documents(spark), scratch + "/ids", token_files.tokenizer_path())
+    texts = [*TEXTS, "a<|endoftext|>b <|endoftext|>\n", "<|endoftext|", "it's 'so'\u2003\xa0 x\u3000 y .. \x1c z\x85\n", "  two  \r\n\t tabs ", "日本, é. ×, 12."]
+    texts += ["".join(RNG.choice([" ", "\n", "\xa0", "\u2009", "a", "é", "'s", ",", "|", "<|endoftext|>", "1", "“"], 40)) for _ in range(500)]
+    token_files.write_token_files(documents(spark, texts), scratch + "/ids", token_files.tokenizer_path())
     rows = token_files.read_token_files(spark, scratch + "/ids").orderBy("doc_id").collect()
-    plain, at = token_files.WordEncoder(token_files.tokenizer_path()).tokenizer, 0
-    for row, text in zip(rows, TEXTS, strict=True):
+    plain, at = Tokenizer.from_file(token_files.tokenizer_path()), 0
+    for row, text in zip(rows, texts, strict=True):
         ids = plain.encode(text or "", add_special_tokens=False).ids + [0]
         assert row.start == at and zlib.crc32(row.ids) == zlib.crc32(np.array(ids, "<u4").tobytes())
         at += len(ids)
