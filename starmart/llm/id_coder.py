@@ -17,9 +17,9 @@ import zlib
 import numpy as np
 
 #: Ids of a block, and the precision of the order-0 table.
-BLOCK_IDS, SHARE_BITS = 2048, 20
+BLOCK_IDS, SHARE_BITS = 1024, 20
 #: Slots of the order-2 and order-1 tables of a block, as powers of two.
-SLOT_BITS = (12, 11)
+SLOT_BITS = (10, 10)
 MAGIC = b"IDR1"
 
 LOW_HALF, FULL = np.uint64(0xFFFFFFFF), np.uint64(1 << 32)

@@ -24,7 +24,7 @@ from starmart.llm.text import WHITE_SPACE, text_bytes, text_slices
 #: Ids of a record from which it is closed; bounds a task's memory.
 RECORD_IDS = 4_000_000
 #: Encoded words that a process remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 700_000
 
 #: New words encoded at once.
 NEW_WORDS = 50_000
