@@ -29,6 +29,7 @@ from starmart.schema import FACT_KPI, FACT_SALES, SOURCE_SCHEMAS
 from starmart.sources import files
 from starmart.sources.tables import ParquetSource
 from starmart.sources.warehouse import PublishConflict, Warehouse
+from starmart.streaming import matching
 from starmart.streaming import orders as order_stream
 from starmart.streaming import sales as sales_stream
 
@@ -641,3 +642,13 @@ def stream_yearly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_weekly_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = order_stream.order_stream(spark, source_dir, "sales_order.parquet")
     return order_stream.stream_weekly_order_counts(orders, files.new_scratch_dir(spark, "order-stream"))
+
+
+@job
+def stream_order_line_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line with its order's status, and orders without a line, once all input has landed."""
+    folder = files.new_scratch_dir(spark, "matching")
+    out, checkpoint = f"{folder}/rows", f"{folder}/checkpoint"
+    matching.match_streams(order_stream.order_stream(spark, source_dir, "sales_order.parquet"),
+                           sales_stream.line_stream(spark, source_dir, "sales_order_line.parquet"), out, checkpoint)
+    return matching.settled_rows(spark, out).unionByName(matching.waiting_rows(spark, out, checkpoint))
