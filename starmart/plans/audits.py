@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import name_key
+from starmart.operators.similar import similar_strings
 from starmart.operators.constraints import orphan_value_counts
 from starmart.schema import SOURCE_KEYS, SOURCE_SCHEMAS, VERSIONED_SOURCES, WAREHOUSE_TABLES, TableSpec
 from starmart.sources.tables import Source, as_source, current_versions
@@ -29,6 +30,18 @@ class ValidationError(RuntimeError):
         super().__init__(f"warehouse rules broken: {text}")
 
 
+def likely_duplicate_sales_people(people: DataFrame) -> DataFrame:
+    """Pairs of salespeople whose full names differ in at most two characters, letter case and surplus white space aside."""
+    name = F.regexp_replace(F.lower(F.concat_ws(" ", "first_name", "last_name")), r"(?U)\s+", " ")
+    named = people.where("first_name is not null and last_name is not null").select("sales_person_id", F.btrim(name).alias("name"))
+    pairs = similar_strings(named, "name")
+    same = named.select(F.col("name").alias("a"), F.col("name").alias("b"), F.lit(0).alias("distance")).distinct()
+    one = named.select(F.col("name").alias("a"), F.col("sales_person_id").alias("one"))
+    two = named.select(F.col("name").alias("b"), F.col("sales_person_id").alias("two"))
+    met = pairs.unionByName(same).join(one, "a").join(two, "b").where("a <> b or one < two")
+    return met.select(F.least("one", "two").alias("person_a"), F.greatest("one", "two").alias("person_b"), "distance")
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 

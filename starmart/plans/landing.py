@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import calendar_year, line_profit_exact, null_safe_differs
+from starmart.operators.intervals import yearly_overlap_peaks
 from starmart.plans import extract, load
 from starmart.schema import LANDED_AT, REASON
 from starmart.sources.tables import AsOf, Source, as_source, first_versions, read_current
@@ -97,6 +98,15 @@ def late_arriving_orders(spark: SparkSession, source: Source | str) -> DataFrame
                        F.datediff(F.to_date(LANDED_AT), F.col("sales_order_date")).cast("int").alias("lag_days"))
 
 
+def open_orders_peak(spark: SparkSession, source: Source | str) -> DataFrame:
+    """The day of each year on which a salesperson had most orders open, from order date to the last landing of a line."""
+    src = as_source(source)
+    orders = read_current(spark, src, "sales_order").select("sales_order_id", "sales_person_id", "sales_order_date")
+    done = src.read(spark, "sales_order_line").groupBy("sales_order_id").agg(F.max(LANDED_AT).cast("date").alias("last_landed"))
+    peaks = yearly_overlap_peaks(orders.join(done, "sales_order_id"), "sales_person_id", "sales_order_date", "last_landed")
+    return peaks.withColumnRenamed("intervals", "orders")
+
+
 def order_line_profit(spark: SparkSession, source: Source | str) -> DataFrame:
     """Profit of every current line whose current order exists, from source tables
     alone: costed in the country of the order's assignment's territory; the unit

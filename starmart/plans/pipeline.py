@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import null_safe_differs, order_month
 from starmart.operators.calendar import generate_calendar
 from starmart.operators.merge import ACTION, INSERT, SAME, UPDATE, upsert
+from starmart.operators.relational import in_ranges, key_ranges
 from starmart.plans import extract, load
 from starmart.plans.audits import assert_valid, warehouse_violations
 from starmart.schema import DIM_DATE, FACT_SALES, REASON, STAGE_TABLES, WAREHOUSE_TABLES, stage_schema
@@ -209,15 +210,14 @@ def upsert_sales(tx: Transaction, accepted: DataFrame) -> dict:
     lines and the rewritten months."""
     loaded = bool(tx.years("fact_sales"))
     key, nothing = FACT_SALES.key, {"inserted": 0, "updated": 0, "months": []}
-    seen = accepted.agg(F.collect_set(order_month("sales_order_date")).alias("months"), F.count(F.lit(1)).alias("rows"),
-                        F.min(key).alias("lo"), F.max(key).alias("hi")).collect()[0]
+    seen = accepted.agg(F.collect_set(order_month("sales_order_date")).alias("months"), F.count(F.lit(1)).alias("rows")).collect()[0]
     if not seen["rows"]:
         return nothing
     affected, matched, updated = set(seen["months"]), 0, 0
     if loaded:
-        # The literal key range goes into the scan, so row-group statistics skip files
+        # The key ranges go into the scan, so row-group statistics skip files
         # and row groups that cannot hold a staged line.
-        fact = tx.read("fact_sales").where(F.col(key).between(seen["lo"], seen["hi"]))
+        fact = tx.read("fact_sales").where(in_ranges(key, key_ranges(accepted, key)))
         staged = accepted.select(*[F.col(c).alias(f"s__{c}") for c in (key, *FACT_SALES.update_columns)])
         changed = reduce(or_, [null_safe_differs(F.col(c), F.col(f"s__{c}")) for c in FACT_SALES.update_columns])
         found = fact.join(staged, F.col(key) == F.col(f"s__{key}")).agg(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.layout import cluster
-from starmart.plans import audits, history, landing, pipeline, repair, replay, reports
+from starmart.plans import assignments, audits, history, landing, pipeline, repair, replay, reports
 from starmart.plans.extract import extract_kpis as _extract_kpis
 from starmart.plans.extract import extract_master_data as _extract_master_data
 from starmart.plans.extract import extract_promotions as _extract_promotions
@@ -599,6 +599,27 @@ def reported_sales_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.reported_sales_history(spark, built_warehouse(spark, source_dir), _source(source_dir))
 
 
+@job
+def open_orders_peak(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.open_orders_peak(spark, _source(source_dir))
+
+
+@job
+def likely_duplicate_sales_people(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.likely_duplicate_sales_people(_source(source_dir).read(spark, "sales_person"))
+
+
+@job
+def order_assignment_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The history after two loads, of which the second brings the older versions."""
+    wh = Warehouse(spark, files.new_scratch_dir(spark, "assignments"))
+    orders = _source(source_dir).read(spark, "sales_order")
+    late = F.col("landed_at") >= F.lit(EARLIER_LOAD)
+    for rows in (orders.where(late), orders.where(~late)):
+        assignments.load_assignment_history(wh, rows)
+    return assignments.order_assignment_history(wh)
+
+
 # ---------------------------------------------------------------------------
 # Streams (each runs over the landed rows available now, then stops)
 # ---------------------------------------------------------------------------

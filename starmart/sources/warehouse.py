@@ -256,10 +256,9 @@ def append_table(warehouse: Warehouse, name: str, df: DataFrame, key: str | None
     table (or repeated in ``df``) is an error and nothing is written."""
     tx = warehouse.begin()
     try:
-        if key is not None and tx.has(name):
-            clash = df.select(key).join(tx.read(name).select(key), key, "left_semi")
-            repeated = df.groupBy(key).count().where(F.col("count") > 1)
-            if clash.limit(1).count() > 0 or repeated.limit(1).count() > 0:
+        if key is not None:
+            keys = df.select(key).unionByName(tx.read(name).select(key).join(df.select(key), key, "left_semi")) if tx.has(name) else df
+            if not keys.groupBy(key).count().where("count > 1").isEmpty():
                 raise ValueError(f"{name} would hold a key twice")
         tx.append(name, df)
         return tx.commit()

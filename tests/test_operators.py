@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from starmart.functions.columns import date_key, line_profit, name_key, week_start
-from starmart.operators import constraints
+from starmart.operators import constraints, relational
 from starmart.operators.calendar import generate_calendar
 from starmart.operators.merge import ACTION, upsert
 from starmart.operators.sampling import group_median, stratified_sample
@@ -157,3 +157,14 @@ def test_latest_value_before_matches_brute_force(spark, buckets):
     for t in {r[0] for r in rows}:
         earlier = [v for u, v in rows if u < t]
         assert got[t] == (max(earlier) if earlier else None)
+
+
+def test_key_ranges_leave_out_what_no_key_needs(spark):
+    keys = [5, 7, *range(9_000, 9_100), 9_500, 2**62, None]
+    rows = spark.createDataFrame([(k,) for k in keys], "id long")
+    assert relational.key_ranges(rows, "id", most=2) == [(5, 9_500), (2**62, 2**62)]
+    few = rows.where("id < 10000")
+    assert relational.key_ranges(few, "id", most=3) == [(5, 7), (9_000, 9_099), (9_500, 9_500)]
+    held = spark.range(10_000).where(relational.in_ranges("id", relational.key_ranges(few, "id", most=3)))
+    assert held.count() == 3 + 100 + 1
+    assert relational.key_ranges(rows.limit(0), "id") == [] and spark.range(3).where(relational.in_ranges("id", [])).count() == 0

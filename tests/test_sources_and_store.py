@@ -93,3 +93,14 @@ def test_compaction_keeps_rows_and_folds_folders(spark, tmp_path):
     compact_table(wh, "t")
     assert len(wh.state()["tables"]["t"]) == 1
     assert sorted(r.id for r in wh.read("t").collect()) == list(range(40))
+
+
+def test_a_first_append_refuses_repeated_keys(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(ValueError):
+        append_table(wh, "t", spark.range(3).union(spark.range(1)), key="id")
+    assert not wh.exists()
+    append_table(wh, "t", spark.range(3), key="id")
+    with pytest.raises(ValueError):
+        append_table(wh, "t", spark.range(2, 4), key="id")
+    assert wh.read("t").count() == 3
