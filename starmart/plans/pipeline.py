@@ -22,7 +22,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import null_safe_differs, order_month
+from starmart.functions.columns import calendar_year, null_safe_differs, order_month
 from starmart.operators.calendar import generate_calendar
 from starmart.operators.merge import ACTION, INSERT, SAME, UPDATE, upsert
 from starmart.operators.relational import in_ranges, key_ranges
@@ -338,6 +338,48 @@ def rebuild_from_year(spark: SparkSession, warehouse: Warehouse | str, source: S
     return wh
 
 
+def roll_over_year(spark: SparkSession, warehouse: Warehouse | str, source: Source | str, *, last_year: int = CALENDAR_END.year,
+                   floor=DEFAULT_FLOOR, as_of: AsOf = None) -> DataFrame:
+    """Weekly load that notices orders of years after the calendar's last and prepares the warehouse for them first.
+
+    If the incremental load would stage orders dated in such a year, up to ``last_year``, the calendar is extended to the
+    end of the latest, and promotions and targets are loaded from the earliest on. Then, or if there is no such year, the incremental
+    sales load runs. All of it is published together, so a stopped run is simply repeated.
+
+    Returns one row per new year with what the warehouse then holds of it: ``calendar_days, promotion_rows, kpi_rows, sales_lines``
+    and ``total_sales``.
+    """
+    wh = _warehouse(spark, warehouse)
+    src = as_source(source)
+    _require_loaded(wh)
+    new_years: list[int] = []
+
+    def body(tx: Transaction) -> None:
+        last_day = tx.read("dim_date").agg(F.max("full_date")).first()[0]
+        cursor = sales_cursor(tx.read_years_fn("fact_sales"), tx.years("fact_sales"), floor)
+        next_year = dt.date(last_day.year + 1, 1, 1) if last_day else cursor
+        orders = extract.extract_orders(spark, src, max(cursor, next_year), as_of)
+        found = orders.select(calendar_year("sales_order_date").alias("y")).where(F.col("y") <= last_year).distinct().collect()
+        new_years.extend(sorted(row["y"] for row in found))
+        if new_years:
+            begin = last_day + dt.timedelta(days=1) if last_day else dt.date(new_years[0], 1, 1)
+            step_calendar(spark, tx, begin, dt.date(new_years[-1], 12, 31))
+            step_yearly_data(spark, tx, src, new_years[0])
+            validate(tx, ["dim_date", "dim_promotion", "fact_kpi"])
+        _incremental_body(spark, tx, src, floor, None, as_of)
+
+    _run(wh, body)
+    years = spark.createDataFrame([(y,) for y in new_years], "calendar_year int")
+    counts = years
+    for table, year, name in (("dim_date", calendar_year("full_date"), "calendar_days"), ("dim_promotion", F.col("promotion_year"), "promotion_rows"),
+                              ("fact_kpi", F.col("sales_year"), "kpi_rows")):
+        rows = wh.read(table).groupBy(year.alias("calendar_year")).agg(F.count("*").alias(name))
+        counts = counts.join(rows, "calendar_year", "left")
+    sales = wh.read("fact_sales", years=new_years).groupBy(calendar_year("sales_order_date").alias("calendar_year")).agg(
+        F.count("*").alias("sales_lines"), F.sum("sale_price").cast("decimal(38,4)").alias("total_sales"))
+    return counts.join(sales, "calendar_year", "left").na.fill(0).withColumn("total_sales", F.coalesce("total_sales", F.lit(0).cast("decimal(38,4)")))
+
+
 def _require_loaded(wh: Warehouse) -> None:
     if not wh.exists():
         raise RuntimeError(f"{wh.root} holds no warehouse; run initialise first")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.layout import cluster
-from starmart.plans import assignments, audits, history, landing, pipeline, repair, replay, reports
+from starmart.plans import assignments, audits, history, landing, pipeline, product_keys, repair, replay, reports
 from starmart.plans.extract import extract_kpis as _extract_kpis
 from starmart.plans.extract import extract_master_data as _extract_master_data
 from starmart.plans.extract import extract_promotions as _extract_promotions
@@ -609,6 +609,13 @@ def likely_duplicate_sales_people(spark: SparkSession, source_dir: str) -> DataF
     return audits.likely_duplicate_sales_people(_source(source_dir).read(spark, "sales_person"))
 
 
+@job
+def stable_product_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product's warehouse key, as yearly loads over the landing history give them."""
+    wh = Warehouse(spark, files.new_scratch_dir(spark, "product-keys"))
+    return product_keys.number_products_yearly(spark, wh, _source(source_dir))
+
+
 @job
 def order_assignment_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history after two loads, of which the second brings the older versions."""
