@@ -3,7 +3,7 @@
 Whole licence files and header blocks are compared with full licence texts and usual headers, single lines that use a
 licence's vocabulary with usual notices. All are sparse TF-IDF vectors, and the template with the highest cosine names
 the licence. A whole says more than one of its lines, so lines count only where no whole is close to a template. Files named like a licence file speak for their directory. A
-file without a statement of its own takes the licence of the nearest directory above it that has one.
+file without a statement of its own takes the licence of the nearest directory above it that has one. Files that carry an SPDX tag need no comparison.
 Everything runs as DataFrame expressions.
 """
 
@@ -38,6 +38,10 @@ TEMPLATES = (
 VOCABULARY = r"(?i)\b(?:licen[cs]\w*|copyright|rights reserved|permission|redistribution|cc0)\b"
 #: Names of files that speak for their directory.
 LICENCE_FILE = r"(?i)^(?:licen[cs]e|copying|notice|unlicense)(?:[.-][a-z0-9.-]+)?$"
+#: A tag that names the licence, or several joined by AND, OR or WITH, by SPDX identifier.
+TAG = (r"(?i)\bSPDX-License-Identifier:[ \t]*+\(?([a-z0-9][a-z0-9.+-]*+(?:[ \t]++(?:AND|OR|WITH)[ \t]++[a-z0-9][a-z0-9.+-]*+)*+)")
+#: Endings of GNU identifiers that say whether later versions are allowed too. Licences are reported without them.
+LATER = r"(?i)(GPL-[0-9.]+?)(?:-only|-or-later|\+)(?![a-z0-9])"
 #: Least cosine of a statement with its template.
 SIMILARITY = 0.6
 #: Fewest terms of a header block or licence file; shorter ones are left to the comparison of lines.
@@ -162,7 +166,7 @@ def file_licenses(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         similarity: least cosine of a statement with a template.
 
     ``origin`` is the path whose statement decides: the file itself, or a licence file in the nearest directory above
-    that has one. A licence file's whole text decides before its header blocks, and these before single lines. Of several
+    that has one. An SPDX tag in a file decides for it before all else. Then a licence file's whole text decides before its header blocks, and these before single lines. Of several
     of one sort the closest to a template wins, then the first in the text. Files without any have nulls. A null text has no statements; a null path inherits nothing.
     """
     spark = files.sparkSession
@@ -179,8 +183,10 @@ def file_licenses(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     wholes = wholes.select("path", "w.sort", F.posexplode("w.texts").alias("at", "whole")).where(F.size(terms(F.col("whole"))) >= WHOLE_TERMS)
     wholes = wholes.withColumn("digest", F.sha2(F.col("whole").cast("binary"), 256)).checkpoint()
     columns = ["path", "sort", "at", "license", "score"]
+    tags = found.withColumn("license", F.regexp_replace(F.regexp_extract("statement", TAG, 1), LATER, "$1")).where("license <> ''")
+    tags = tags.withColumns({"sort": F.lit(-1), "score": F.lit(1.0)})
     every = wholes.join(classify_wholes(spark, wholes, similarity), "digest").select(columns).union(
-        found.join(known, "statement").withColumn("sort", F.lit(2)).select(columns))
+        found.join(known, "statement").withColumn("sort", F.lit(2)).select(columns)).union(tags.select(columns))
     rank = F.struct("sort", -F.round("score", 9), "at")
     own = every.groupBy("path").agg(F.min_by(F.struct("license", "score"), rank).alias("best")).select("path", "best.*").checkpoint()
 

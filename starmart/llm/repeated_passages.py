@@ -1,4 +1,4 @@
-"""Repeated passages: hash lines and their sentences, keep the first occurrence of each, mark the rest.
+"""Repeated passages: hash lines and their sentences, keep the first occurrence of each, mark or remove the rest.
 
 Texts are cut at line ends and after full stops, question and exclamation marks, those of other scripts included. A
 unit is compared by its words only: A-Z count as a-z, and signs and white space do not matter. The digests of all units meet in one grouped
@@ -9,14 +9,15 @@ into passages, and those of some length are marked: they tell long copies from c
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from starmart.llm.spread import spread_join
-from starmart.llm.text import lower_table, mix, text_bytes, text_slices, word_hashes, words
+from starmart.llm.text import lower_table, mix, row_slices, text_bytes, text_slices, word_hashes, words
 from starmart.sources.files import scratch_root
 
 IS_WORD = np.zeros(256, bool)
@@ -137,3 +138,29 @@ def repeated_passages(docs: DataFrame, least_words: int = 25, least_letters: int
     found = runs.mapInArrow(join_runs, "doc_id long, " + ", ".join(f"{c} {kind}" for c, kind in kinds.items()))
     return ids.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", *(F.coalesce(c, F.array().cast(kind)).alias(c) for c, kind in kinds.items()))
+
+
+def remove_repeats(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` with every repeat cut out of ``text``, and the pieces that stay in ``kept``.
+
+    Each piece has its ``start`` and ``end`` in the original text and its place ``at`` in the new one, in code points. ``found`` is the
+    result of ``repeated_passages`` for these documents. Each unit of text is left once in all of them, with the marks
+    and white space around the removed ones. A null text stays null and has no pieces; a text without repeats stays whole.
+    """
+    rows = docs.drop("kept").join(found.select(F.col("doc_id").alias("_doc_id"), F.col("repeats").alias("_repeats")), F.col("doc_id") == F.col("_doc_id"), "left")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, column in row_slices(batches):
+            texts, pieces = [], []
+            for text, given, repeats in zip(column.to_pylist(), batch.column("text").is_valid().to_pylist(), batch.column("_repeats").to_pylist()):
+                edges = [0, *(x for r in repeats or () for x in (r["start"], r["end"])), len(text)]
+                spans = [(a, b) for a, b in zip(edges[::2], edges[1::2]) if a < b]
+                places = accumulate((b - a for a, b in spans), initial=0)
+                texts.append("".join(text[a:b] for a, b in spans) if given else None)
+                pieces.append([{"start": a, "end": b, "at": at} for (a, b), at in zip(spans, places)])
+            out = batch.drop_columns(["_doc_id", "_repeats"])
+            out = out.set_column(out.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+            yield out.append_column("kept", pa.array(pieces, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "at": pa.int32()}))))
+
+    kept = T.StructField("kept", T.ArrayType(T.StructType([T.StructField(c, T.IntegerType()) for c in ("start", "end", "at")])))
+    return rows.mapInArrow(cut, T.StructType([*docs.drop("kept").schema.fields, kept]))

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm import (decontamination, embedding_dedup, license_scan, near_duplicates, personal_data, piece_encoding,
@@ -101,12 +102,13 @@ def test_secret_index_loses_no_match(spark):
 def test_personal_data_forms(spark):
     # Invented addresses and numbers.
     texts = ["a@b.com_x@c.org d..@e.f", "1.2.3.4.5.6.7.8 256.1.1.1", "4111 1111 1111 1111 4111111111111112", "+1 (988) 555-2485 +12",
-             "é😀 a@b.c", None, "", "9" * 30_000, "a" * 30_000 + "@" + "b." * 9_000]
+             "é😀 a@b.c", None, "", "9" * 30_000, "a" * 30_000 + "@" + "b." * 9_000, "no 4111 1111 1111 1111."]
     found = personal_data.find_personal_data(documents(spark, texts), personal_data.SpanModel(None, {})).orderBy("doc_id").collect()
     spans = [[(s.kind, s.start, s.end) for s in r.base] for r in found]
     assert spans[0] == [("email", 0, 7), ("email", 7, 15), ("email", 16, 23)]
-    assert spans[1] == [("ip", 0, 7), ("ip", 8, 15)] and spans[2] == [("card", 0, 19)] or spans[2] == []
+    assert spans[1] == [("ip", 0, 7), ("ip", 8, 15)] and spans[2] == []  # the two numbers are one run of 32 digits
     assert spans[3] == [("phone", 0, 17)] and spans[4] == [("email", 3, 8)] and spans[5] == spans[6] == spans[7] == []
+    assert spans[9] == [("card", 3, 22)]
     assert personal_data.find_personal_data(documents(spark, ["no data", None])).where("size(spans) > 0").count() == 0
 
 
@@ -140,6 +142,19 @@ def test_repeated_passages(spark):
     assert [sum(p.words for p in r.passages) for r in rows] == [0, 60, 0, 0, 0, 120]
 
 
+def test_repeats_are_removed_and_pieces_keep_their_place(spark):
+    texts = ["é One line here.\nTwo lines 😀 here.", "New line.\nOne line here. Two lines 😀 here! End", None, "", "New line.\nNew line."]
+    docs = documents(spark, texts).withColumn("kept", F.lit(1))
+    rows = repeated_passages.remove_repeats(docs, repeated_passages.repeated_passages(docs)).orderBy("doc_id").collect()
+    found = {r.doc_id: r for r in repeated_passages.repeated_passages(docs).collect()}
+    assert rows[0].text == texts[0] and rows[2].text is None and rows[3].text == "" and rows[0].key == "key"
+    for row, text in zip(rows, texts):
+        gone = {i for r in found[row.doc_id].repeats for i in range(r.start, r.end)}
+        assert (row.text or "") == "".join(c for i, c in enumerate(text or "") if i not in gone)
+        assert all(row.text[p.at : p.at + p.end - p.start] == text[p.start : p.end] for p in row.kept)
+    assert sum("Two lines 😀 here" in (r.text or "") for r in rows) == 1 and sum((r.text or "").count("New line") for r in rows) == 1
+
+
 def test_short_repeats_are_reported_apart_from_long_passages(spark):
     long = " ".join(WORDS[:30]) + "."
     texts = ["Read more here.\n" + long, "New words.\nread more HERE!\nOther words.\nRead more here.", long + "\nLast line."]
@@ -168,6 +183,15 @@ def test_licences(spark):
     assert found["c/w.py"] == found["top.py"] == (None, None) and len(found) == len(files)
 
 
+def test_licence_tags_outrank_other_statements(spark):
+    files = {"a/LICENSE": "Licensed under the 3-Clause BSD License.", "a/x.py": "# SPDX-License-Identifier: MIT\ncode", "a/y.c": "int y;",
+             "a/z.c": "/* SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0 */", "a/r.rs": "// spdx-license-identifier: (MIT OR Apache-2.0)",
+             "a/g.c": "// SPDX-License-Identifier: LGPL-2.1+\n// Released under the MIT License.", "a/e.c": "SPDX-License-Identifier:"}
+    found = {r.path: r.license for r in license_scan.file_licenses(spark.createDataFrame(list(files.items()), "path string, text string")).collect()}
+    assert found == {"a/LICENSE": "BSD-3-Clause", "a/x.py": "MIT", "a/y.c": "BSD-3-Clause", "a/z.c": "GPL-2.0 WITH Classpath-exception-2.0",
+                     "a/r.rs": "MIT OR Apache-2.0", "a/g.c": "LGPL-2.1", "a/e.c": "BSD-3-Clause"}
+
+
 def test_whole_licence_texts_outrank_their_lines(spark):
     texts = {k: (Path(license_scan.__file__).parent / "license_texts" / f"{k}.txt").read_text() for k in ("GPL-2.0", "BSD-3-Clause")}
     header = """/*
