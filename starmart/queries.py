@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.layout import cluster
-from starmart.plans import assignments, audits, history, landing, pipeline, product_keys, repair, replay, reports
+from starmart.plans import (assignments, audits, event_properties, history, landing, pipeline, product_keys, repair, replay, reports,
+                            summaries)
 from starmart.plans.extract import extract_kpis as _extract_kpis
 from starmart.plans.extract import extract_master_data as _extract_master_data
 from starmart.plans.extract import extract_promotions as _extract_promotions
@@ -32,6 +33,7 @@ from starmart.sources.warehouse import PublishConflict, Warehouse
 from starmart.streaming import matching
 from starmart.streaming import orders as order_stream
 from starmart.streaming import sales as sales_stream
+from starmart.streaming import sessions
 
 # The landing time used as "an earlier load": the first load as of this time, then
 # a later load over every row.
@@ -42,6 +44,7 @@ EXAMPLE_RELOAD_FROM = dt.date(2015, 1, 1)
 EXAMPLE_REBUILD_FROM = dt.date(2015, 1, 1)
 REFRESH_CALENDAR_END = dt.date(2031, 12, 31)
 SHORT_CALENDAR_END = dt.date(2017, 12, 31)
+EXAMPLE_DAYS = (dt.date(2016, 1, 1), dt.date(2017, 12, 31))
 SAMPLE_SEED = 20240101
 
 _lock = threading.Lock()
@@ -627,6 +630,29 @@ def order_assignment_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return assignments.order_assignment_history(wh)
 
 
+@job
+def sales_reach_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = scratch_copy(spark, source_dir)
+    summaries.store_sales_reach(wh)
+    return summaries.sales_reach_cube(wh.read(summaries.REACH))
+
+
+@job
+def frequent_products(spark: SparkSession, source_dir: str, first_day: dt.date = EXAMPLE_DAYS[0],
+                      last_day: dt.date = EXAMPLE_DAYS[1]) -> DataFrame:
+    wh = scratch_copy(spark, source_dir)
+    summaries.store_product_days(wh)
+    return summaries.frequent_products(wh.read(summaries.PRODUCT_DAYS), first_day, last_day)
+
+
+@job
+def event_property_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The profile of ``events.props``; the events it can't read are in the same stored table."""
+    folder = files.new_scratch_dir(spark, "event-properties")
+    event_properties.store_found_values(spark.read.parquet(f"{source_dir}/events.parquet"), folder)
+    return event_properties.event_property_profile(spark.read.schema(event_properties.FOUND).parquet(folder))
+
+
 # ---------------------------------------------------------------------------
 # Streams (each runs over the landed rows available now, then stops)
 # ---------------------------------------------------------------------------
@@ -680,3 +706,13 @@ def stream_order_line_matching(spark: SparkSession, source_dir: str) -> DataFram
     matching.match_streams(order_stream.order_stream(spark, source_dir, "sales_order.parquet"),
                            sales_stream.line_stream(spark, source_dir, "sales_order_line.parquet"), out, checkpoint)
     return matching.settled_rows(spark, out).unionByName(matching.waiting_rows(spark, out, checkpoint))
+
+
+@job
+def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every session with its number of events; those still open when the input ends count as closed."""
+    folder = files.new_scratch_dir(spark, "sessions")
+    out, checkpoint = f"{folder}/rows", f"{folder}/checkpoint"
+    sessions.stream_sessions(sessions.event_stream(spark, source_dir, "events.parquet"), out, checkpoint)
+    bounds = sessions.closed_sessions(spark, out).unionByName(sessions.open_sessions(spark, out, checkpoint))
+    return sessions.count_events(bounds, spark.read.parquet(f"{source_dir}/events.parquet"))

@@ -5,17 +5,20 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
 SOURCE_TABLES = ("country", "segment", "territory", "product", "product_cost", "promotion", "sales_person",
-                 "sales_region", "sales_kpi", "sales_order", "sales_order_line")
+                 "sales_region", "sales_kpi", "sales_order", "sales_order_line", "events")
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in SOURCE_TABLES:
+        if not os.path.exists(f"{source_dir}/{t}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
