@@ -23,6 +23,8 @@ from starmart.llm.text import text_slices
 BLOCK_BYTES = 16_000_000
 #: Suffixes sorted at once; bounds a task's memory.
 SHARD_SUFFIXES = 1_000_000
+#: Pairs of an occurrence and an item that has its window, compared at once; bounds a task's memory when many share a phrase.
+PAIRS = 4_000_000
 
 #: Words are runs of 0-9, a-z and bytes of non-ASCII characters; A-Z are lower-cased first.
 WORD_BYTES = bytes(b + 32 if 65 <= b < 91 else b if 48 <= b < 58 or 97 <= b < 123 or b > 127 else 32 for b in range(256))
@@ -34,21 +36,29 @@ FOUND = ("doc_id long, n_words long, hits array<struct<start:long,end:long>>, "
 
 
 class Passages:
-    """The windows of one block of benchmark items, as fixed-width keys that sort like word sequences."""
+    """The distinct windows of one block of benchmark items, as fixed-width keys that sort like word sequences.
+
+    ``postings`` and ``place`` say which items hold a window, and where. They are sorted by window, then item.
+    """
 
     def __init__(self, items: list[tuple[str | None, str]], window: int):
         self.window, self.vocabulary = window, {BREAK: -1}
-        rows, self.item, self.place, self.ids = [], [], [], []
+        rows, item, place, self.ids = [], [], [], []
         for item_id, text in items:
             words = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in text.encode().translate(WORD_BYTES).split()]
             self.ids.append(item_id)
             for k in range(max(len(words) - window, 0) + 1 if words else 0):
                 rows.append(words[k : k + window])
-                self.item.append(len(self.ids) - 1)
-                self.place.append(k)
-        self.item, self.place = np.array(self.item, np.int64), np.array(self.place, np.int64)
-        self.sizes = np.array([len(r) for r in rows], np.int64)
+                item.append(len(self.ids) - 1)
+                place.append(k)
         padded = np.array([r + [0] * (window - len(r)) for r in rows], np.int64).reshape(-1, window)
+        _, one, of = np.unique(keys(padded), return_index=True, return_inverse=True)  # no word has number 0
+        postings = of * len(self.ids) + np.array(item, np.int64)
+        order = np.argsort(postings, kind="stable")
+        self.postings, self.place = postings[order], np.array(place, np.int64)[order]
+        self.holders = np.bincount(of, minlength=len(one))
+        padded = padded[one]
+        self.sizes = (padded > 0).sum(1)
         self.low = keys(padded)
         self.high = keys(np.where(np.arange(window) < self.sizes[:, None], padded, 0x7FFFFFFF))
         self.least = np.full(len(self.vocabulary) + 1, window + 1)  # shortest window that begins with a word
@@ -60,6 +70,12 @@ def keys(rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(rows, ">i4").view(f"S{4 * rows.shape[1]}").ravel()
 
 
+def ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number from ``low`` up to ``high`` of each range, with the range's index."""
+    count = high - low
+    return np.repeat(np.arange(len(count)), count), np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+
+
 class Shard:
     """Documents of a task whose suffixes are searched together."""
 
@@ -89,47 +105,67 @@ class Shard:
         self.n_docs += len(texts)
         self.n_suffixes += len(at)
 
-    def search(self) -> pa.RecordBatch:
+    def search(self) -> Iterator[pa.RecordBatch]:
         """Hit word ranges and each item's longest verbatim match, for every document of the shard."""
         p, suffixes = self.passages, np.concatenate(self.suffixes)
         order = np.argsort(suffixes, kind="stable")
         array, doc, start = suffixes[order], np.concatenate(self.doc)[order], np.concatenate(self.start)[order]
         low, high = np.searchsorted(array, p.low, "left"), np.searchsorted(array, p.high, "right")
-        count = high - low
-        query = np.repeat(np.arange(len(count)), count)
-        found = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
-        doc, start, item, size = doc[found], start[found], p.item[query], p.sizes[query]
-
-        spans = np.unique(np.stack([doc, start, start + size], 1), axis=0)
-        reach = np.maximum.accumulate(spans[:, 0] * (1 << 40) + spans[:, 2]) if len(spans) else np.zeros(0, np.int64)
-        apart = np.ones(len(spans), bool)
-        apart[1:] = spans[1:, 0] * (1 << 40) + spans[1:, 1] > reach[:-1]
+        window, found = ranges(low, high)
+        doc, start = doc[found], start[found]
+        line = np.lexsort([start, doc])
+        doc, start, window = doc[line], start[line], window[line]
+
+        reach = np.maximum.accumulate(doc * (1 << 40) + start + p.sizes[window])
+        apart = np.ones(len(doc), bool)
+        apart[1:] = doc[1:] * (1 << 40) + start[1:] > reach[:-1]
         first = np.flatnonzero(apart)
-        last = np.append(first[1:], len(spans))[: len(first)] - 1
-        hits = pa.StructArray.from_arrays([pa.array(spans[first, 1]), pa.array(reach[last] & ((1 << 40) - 1))], names=["start", "end"])
-
-        shift = start - p.place[query]  # neighbouring windows of a longer match keep the same shift
-        line = np.lexsort([start, shift, item, doc])
-        doc, start, item, size, shift = (x[line] for x in (doc, start, item, size, shift))
-        new = np.ones(len(doc), bool)
-        new[1:] = (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(shift) != 0) | (np.diff(start) != 1)
-        begins = np.flatnonzero(new)
-        length = np.diff(np.append(begins, len(doc))) + size[begins] - 1
-        best = np.lexsort([start[begins], -length, item[begins], doc[begins]])
-        begins, length = begins[best], length[best]
-        top = np.ones(len(begins), bool)
-        top[1:] = (np.diff(doc[begins]) != 0) | (np.diff(item[begins]) != 0)
-        begins, length = begins[top], length[top]
-        matches = pa.StructArray.from_arrays(
-            [pa.array([p.ids[k] for k in item[begins]], pa.string()), pa.array(start[begins]), pa.array(length)],
-            names=["item_id", "start", "words"])
+        last = np.append(first[1:], len(doc))[: len(first)] - 1
+        hits = pa.StructArray.from_arrays([pa.array(start[first]), pa.array(reach[last] & ((1 << 40) - 1))], names=["start", "end"])
 
         every = np.arange(self.n_docs + 1)
-        return pa.RecordBatch.from_arrays(
-            [pa.concat_arrays(self.docs), pa.array(np.concatenate(self.n_words)),
-             pa.ListArray.from_arrays(np.searchsorted(spans[first, 0], every).astype(np.int32), hits),
-             pa.ListArray.from_arrays(np.searchsorted(doc[begins], every).astype(np.int32), matches)],
-            names=["doc_id", "n_words", "hits", "matches"])
+        hits = pa.ListArray.from_arrays(np.searchsorted(doc[first], every).astype(np.int32), hits)
+        doc_ids, n_words = pa.concat_arrays(self.docs), pa.array(np.concatenate(self.n_words))
+        bounds = np.searchsorted(doc, every)
+        pairs = np.concatenate([[0], np.cumsum(p.holders[window])])[bounds]
+        a = 0
+        while a < self.n_docs:  # as many documents as have PAIRS pairs, but one at least
+            b = max(a + 1, int(np.searchsorted(pairs, pairs[a] + PAIRS, "right")) - 1)
+            own = slice(bounds[a], bounds[b])
+            matches = self.longest(doc[own] - a, start[own], window[own], b - a)
+            yield pa.RecordBatch.from_arrays([x.slice(a, b - a) for x in (doc_ids, n_words, hits)] + [matches],
+                                             names=["doc_id", "n_words", "hits", "matches"])
+            a = b
+
+    def longest(self, doc: np.ndarray, start: np.ndarray, window: np.ndarray, n_docs: int) -> pa.ListArray:
+        """Each item's longest verbatim match per document, from the places of single windows.
+
+        Only a single document can have more than ``PAIRS`` pairs. Its items are then compared in several groups.
+        """
+        p, best = self.passages, []
+        groups = max(-(-int(p.holders[window].sum()) // PAIRS), 1)
+        cuts = np.linspace(0, len(p.ids), groups + 1).astype(np.int64)
+        for least, most in zip(cuts[:-1], cuts[1:]):
+            of = window * len(p.ids)
+            at, posting = ranges(np.searchsorted(p.postings, of + least), np.searchsorted(p.postings, of + most))
+            d, s, size = doc[at], start[at], p.sizes[window[at]]
+            item, shift = p.postings[posting] % max(len(p.ids), 1), s - p.place[posting]  # neighbours in a longer match keep their shift
+            line = np.lexsort([s, shift, item, d])
+            d, s, item, size, shift = (x[line] for x in (d, s, item, size, shift))
+            new = np.ones(len(d), bool)
+            new[1:] = (np.diff(d) != 0) | (np.diff(item) != 0) | (np.diff(shift) != 0) | (np.diff(s) != 1)
+            begins = np.flatnonzero(new)
+            length = np.diff(np.append(begins, len(d))) + size[begins] - 1
+            d, s, item = d[begins], s[begins], item[begins]
+            line = np.lexsort([s, -length, item, d])
+            d, s, item, length = (x[line] for x in (d, s, item, length))
+            top = np.ones(len(d), bool)
+            top[1:] = (np.diff(d) != 0) | (np.diff(item) != 0)
+            best.append([x[top] for x in (d, s, item, length)])
+        d, s, item, length = map(np.concatenate, zip(*best))
+        matches = pa.StructArray.from_arrays([pa.array(p.ids, pa.string()).take(pa.array(item)), pa.array(s), pa.array(length)],
+                                             names=["item_id", "start", "words"])
+        return pa.ListArray.from_arrays(np.searchsorted(d, np.arange(n_docs + 1)).astype(np.int32), matches)
 
 
 def benchmark_blocks(items: DataFrame) -> Iterator[list[tuple[str | None, str]]]:
@@ -169,10 +205,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
             for part in text_slices(batches):
                 shard.add(part.column("doc_id"), part.column("text").cast(pa.large_binary()).to_pylist())
                 if shard.n_suffixes >= SHARD_SUFFIXES:
-                    yield shard.search()
+                    yield from shard.search()
                     shard = Shard(passages)
             if shard.n_docs:
-                yield shard.search()
+                yield from shard.search()
 
         return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, FOUND)
 
