@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.layout import cluster
-from starmart.plans import (assignments, audits, event_properties, history, landing, pipeline, product_keys, repair, replay, reports,
-                            summaries)
+from starmart.plans import (assignments, audits, event_properties, history, landing, outlook, pipeline, product_keys, repair, replay,
+                            reports, summaries)
 from starmart.plans.extract import extract_kpis as _extract_kpis
 from starmart.plans.extract import extract_master_data as _extract_master_data
 from starmart.plans.extract import extract_promotions as _extract_promotions
@@ -44,6 +44,7 @@ EXAMPLE_RELOAD_FROM = dt.date(2015, 1, 1)
 EXAMPLE_REBUILD_FROM = dt.date(2015, 1, 1)
 REFRESH_CALENDAR_END = dt.date(2031, 12, 31)
 SHORT_CALENDAR_END = dt.date(2017, 12, 31)
+EXAMPLE_MONTH_END = dt.date(2018, 7, 1)
 EXAMPLE_DAYS = (dt.date(2016, 1, 1), dt.date(2017, 12, 31))
 SAMPLE_SEED = 20240101
 
@@ -645,6 +646,17 @@ def frequent_products(spark: SparkSession, source_dir: str, first_day: dt.date =
     return summaries.frequent_products(wh.read(summaries.PRODUCT_DAYS), first_day, last_day)
 
 
+@job
+def month_end_sales_estimate(spark: SparkSession, source_dir: str, month_start: dt.date = EXAMPLE_MONTH_END) -> DataFrame:
+    return outlook.month_end_sales_estimate(spark, _source(source_dir), month_start)
+
+
+@job
+def monthly_target_pace(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, t = _tables(spark, source_dir)
+    return outlook.monthly_target_pace(t("fact_kpi"), t("fact_sales"))
+
+
 @job
 def event_property_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """The profile of ``events.props``; the events it can't read are in the same stored table."""
