@@ -138,6 +138,13 @@ def step_calendar(spark: SparkSession, tx: Transaction, start=CALENDAR_START, en
     return result
 
 
+def step_costs(tx: Transaction, staged: DataFrame) -> load.LoadResult:
+    """Upsert staged product costs."""
+    result = load.load_product_costs(staged, tx.read("dim_product"), tx.read("dim_country"), _target(tx, "fact_product_cost"))
+    _write_result(tx, "fact_product_cost", result)
+    return result
+
+
 def step_master_data(spark: SparkSession, tx: Transaction, src: Source,
                      names=("sales_person", "sales_region", "product_cost")) -> dict[str, load.LoadResult]:
     """Extract the master snapshots into staging and upsert the chosen targets."""
@@ -150,10 +157,7 @@ def step_master_data(spark: SparkSession, tx: Transaction, src: Source,
         _write_result(tx, "dim_sales_person", out["dim_sales_person"])
 
     def costs():
-        out["fact_product_cost"] = load.load_product_costs(
-            staged["stage_product_cost"], tx.read("dim_product"), tx.read("dim_country"),
-            _target(tx, "fact_product_cost"))
-        _write_result(tx, "fact_product_cost", out["fact_product_cost"])
+        out["fact_product_cost"] = step_costs(tx, staged["stage_product_cost"])
 
     run_together(*[step for name, step in (("sales_person", people), ("product_cost", costs)) if name in names])
     if "sales_region" in names:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.layout import cluster
 from starmart.plans import (assignments, audits, event_properties, history, landing, outlook, pipeline, product_keys, repair, replay,
-                            reports, summaries)
+                            reports, retry, summaries)
 from starmart.plans.extract import extract_kpis as _extract_kpis
 from starmart.plans.extract import extract_master_data as _extract_master_data
 from starmart.plans.extract import extract_promotions as _extract_promotions
@@ -388,11 +388,7 @@ def stale_country_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @job
 def quarantine_source_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = scratch_copy(spark, source_dir)
-    tx = wh.begin()
-    tx.replace("quarantine_sales_lines", landing.quarantine_lines(spark, wh, _source(source_dir)))
-    tx.commit()
-    return wh.read("quarantine_sales_lines")
+    return retry.write_quarantine(spark, scratch_copy(spark, source_dir), _source(source_dir))
 
 
 @job
