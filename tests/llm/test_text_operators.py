@@ -293,3 +293,10 @@ def test_character_map_is_followed_like_the_library_does(tmp_path):
         ids = np.array(encoder.pieces.encode(text), np.int64)
         starts, ends = encoder.spans(text, ids)
         assert len(starts) == len(ids) and encoder.normalise(text.encode())[0].decode() == "".join(encoder.pieces.encode(text, out_type=str))
+
+
+def test_a_long_run_of_token_starts_is_read_once(spark):
+    # Made up for the test: no real token.
+    text = "eyJ" * 300_000 + " eyJhbGci.eyJzdWIi.c2lnbmF0dXJl"
+    found = secret_scan.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().secrets
+    assert [(s.kind, s.start, s.end) for s in found] == [("web_token", 900_001, len(text))]
