@@ -31,6 +31,8 @@ from starmart.sources.files import scratch_root
 COORDINATES, MISS = 64, 1e-5
 #: Rows of a posting list compared with each other in one run of a task.
 BLOCK = 1024
+#: Columns that name a run: documents compared with each other in a task.
+RUN = ["key", "part", "i", "j"]
 #: Bits of the fixed-size filter that keeps texts without candidates out of the exact check's shuffle.
 FILTER_BITS = 1 << 26
 
@@ -109,21 +111,54 @@ def signatures(docs: DataFrame, shingle_words: int, similarity: float) -> DataFr
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, SIGNED)
 
 
-def shared_lists(docs: DataFrame, columns: list[str]) -> DataFrame:
+def shared_lists(docs: DataFrame, columns: list[str], similarity: float) -> DataFrame:
     """One row for each document and posting list that holds documents of several groups, with ``columns``.
 
-    A list of many documents is cut into blocks by a hash of the id. Each pair of blocks ``i``, ``j`` is a run
-    of its own, so a common passage is spread over many tasks. Rows come sorted by run within partitions.
+    Long lists are split by further coordinates where that saves comparisons (see ``split_lists``). What is still long
+    is cut into blocks by a hash of the id. Each pair of blocks ``i``, ``j`` is a run of its own, so a common passage is
+    spread over many tasks. Rows come sorted by run within partitions. ``part`` is -1 for a list that is not split.
     """
-    posts = docs.select("doc_id", "component", F.explode("prefix").alias("key"))
+    posts = docs.select("doc_id", "component", F.explode("prefix").alias("key"), F.lit(-1).alias("part"))
     lists = posts.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                      F.count("*").alias("n")).where("low <> high").select("key", "n").checkpoint()
-    rows = spread_join(posts, lists, ["key"], ["doc_id"]).select("key", "doc_id", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    n_prefix = prefix_length(similarity)
+    long = lists.where(F.col("n") > n_prefix * BLOCK)
+    if long.isEmpty():
+        rows = spread_join(posts, lists, ["key"], ["doc_id"])
+    else:
+        parted, parts = split_lists(spread_join(posts.drop("part"), long, ["key"], ["doc_id"]), docs.select("doc_id", "sketch"), n_prefix)
+        whole = lists.join(parts, "key", "left_anti").checkpoint()
+        parts = parts.where("low <> high").select("key", "part", "n").checkpoint()
+        rows = spread_join(posts.drop("component"), whole, ["key"], ["doc_id"]).unionByName(
+            spread_join(parted, parts, ["key", "part"], ["doc_id"]))
+    rows = rows.select("key", "part", "doc_id", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc_id")
+    rows = rows.select("key", "part", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc_id")
     rows = rows.join(docs.select("doc_id", *columns), "doc_id")
-    return rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    return rows.repartition(*RUN).sortWithinPartitions(*RUN)
+
+
+def split_coordinates(n_prefix: int) -> list[int]:
+    """Coordinates that split a long list: as many as are posted, so a linked pair again shares a part all but surely."""
+    return [(n_prefix + k) % COORDINATES for k in range(n_prefix)]
+
+
+def split_lists(posts: DataFrame, sketches: DataFrame, n_prefix: int) -> tuple[DataFrame, DataFrame]:
+    """The documents of long lists posted again under the values of further coordinates, and the parts to be used.
+
+    Documents that share only a common passage differ there and part. Near copies agree there as well: if most of a list
+    are such, its parts would cost more comparisons than the list, so none of them is among the parts.
+    """
+    values = [F.conv(F.hex(F.substring("sketch", c + 1, 1)), 16, 10).cast("int") + 256 * k
+              for k, c in enumerate(split_coordinates(n_prefix))]
+    parted = posts.withColumnRenamed("n", "whole").join(sketches, "doc_id").select(
+        "key", "doc_id", "component", "whole", F.explode(F.array(*values)).alias("part")).checkpoint()
+    parts = parted.groupBy("key", "part").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                              F.count("*").alias("n"), F.max("whole").alias("whole")).checkpoint()
+    square = F.col("n").cast("double") * F.col("n")
+    cheaper = parts.groupBy("key").agg(F.sum(square).alias("pairs"), F.max("whole").cast("double").alias("whole")).where("pairs < whole * whole")
+    return parted.select("key", "part", "doc_id"), parts.join(cheaper.select("key"), "key", "left_semi").drop("whole").checkpoint()
 
 
 def nearest(firsts: DataFrame, matches: int, similarity: float) -> DataFrame:
@@ -133,7 +168,7 @@ def nearest(firsts: DataFrame, matches: int, similarity: float) -> DataFrame:
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_runs(batches, ["key", "i", "j"]):
+        for table in whole_runs(batches, RUN):
             run, doc, size, block = (table[c] for c in ("run", "doc_id", "n_shingles", "block"))
             within = table["i"] == table["j"]
             sketch = np.frombuffer(b"".join(table["sketch"]), np.uint8).reshape(-1, COORDINATES)
@@ -158,7 +193,7 @@ def nearest(firsts: DataFrame, matches: int, similarity: float) -> DataFrame:
             found = np.flatnonzero(closest >= 0)
             yield _pairs(np.tile(doc[found], 2), np.concatenate([doc[closest[found]], doc[lowest[found]]]))
 
-    rows = shared_lists(firsts.withColumn("component", F.col("doc_id")), ["n_shingles", "sketch"])
+    rows = shared_lists(firsts.withColumn("component", F.col("doc_id")), ["n_shingles", "sketch"], similarity)
     return rows.mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -167,10 +202,10 @@ def remaining_links(open_docs: DataFrame, matches: int, similarity: float) -> Da
 
     Groups that a run has joined need no more tests there, so a run gives fewer links than it has groups.
     """
-    percent = round(similarity * 100)
+    percent, further = round(similarity * 100), split_coordinates(prefix_length(similarity))
 
     def join_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_runs(batches, ["key", "i", "j"]):
+        for table in whole_runs(batches, RUN):
             doc, block, group = table["doc_id"], table["block"], table["component"].copy()
             size, within = table["n_shingles"], table["i"] == table["j"]
             sketch = np.frombuffer(b"".join(table["sketch"]), np.uint8).reshape(-1, COORDINATES)
@@ -187,6 +222,9 @@ def remaining_links(open_docs: DataFrame, matches: int, similarity: float) -> Da
                 y = y[(sketch[y] == sketch[x]).sum(1) >= matches]
                 earlier = int(table["key"][x] >> 32)  # a pair is tested in the first list that both are in
                 y = y[~(prefix[y, :earlier] == prefix[x, :earlier]).any(1)]
+                if table["part"][x] >= 0:  # and in the first part of it
+                    places = further[: table["part"][x] >> 8]
+                    y = y[~(sketch[y][:, places] == sketch[x, places]).any(1)]
                 if not len(y):
                     continue
                 own = codes[firsts[x] : firsts[x] + size[x]]
@@ -201,7 +239,7 @@ def remaining_links(open_docs: DataFrame, matches: int, similarity: float) -> Da
             if links:
                 yield _pairs(*np.array(links).T)
 
-    rows = shared_lists(open_docs, ["component", "n_shingles", "sketch", "prefix", "shingles"])
+    rows = shared_lists(open_docs, ["component", "n_shingles", "sketch", "prefix", "shingles"], similarity)
     return rows.mapInArrow(join_groups, "a long, b long").distinct()
 
 
@@ -301,10 +339,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     scratch_root(docs.sparkSession)
     matches = match_threshold(similarity)
     signed = signatures(docs, shingle_words, similarity).checkpoint()
-    classes = signed.where("n_shingles > 0").groupBy("n_shingles", "digest_a", "digest_b").agg(F.min("doc_id").alias("first"))
-    of_class = signed.join(classes, ["n_shingles", "digest_a", "digest_b"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"), "prefix", "sketch").checkpoint()
-    firsts = of_class.where("doc_id = first and n_shingles > 0")
+    same_set = ["n_shingles", "digest_a", "digest_b"]
+    classes = signed.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).checkpoint()
+    firsts = signed.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
+        "doc_id", "n_shingles", "prefix", "sketch").checkpoint()
     pairs = nearest(firsts, matches, similarity).checkpoint()
     sets = candidate_sets(pairs, docs, shingle_words).checkpoint()
     links = confirmed(pairs, sets, similarity).checkpoint()
@@ -313,6 +351,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         "component", F.coalesce("component", "doc_id"))
     more = remaining_links(open_docs, matches, similarity).checkpoint()
     groups = connected_components(links.union(more))
-    out = of_class.join(groups, F.col("first") == F.col("node"), "left")
-    return out.select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")).withColumn(
-        "kept", F.col("doc_id") == F.col("component_id"))
+    # Copies of one text may be a large share of all rows, so they are spread to meet the group of their class.
+    of_class = classes.join(groups, F.col("first") == F.col("node"), "left").select(
+        *same_set, "n", F.coalesce("component", "first").alias("component_id")).checkpoint()
+    ids = signed.select("doc_id", *same_set)
+    out = spread_join(ids.where("n_shingles > 0"), of_class, same_set, ["doc_id"]).select("doc_id", "n_shingles", "component_id")
+    out = out.union(ids.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    return out.withColumn("kept", F.col("doc_id") == F.col("component_id"))
