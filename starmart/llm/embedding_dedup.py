@@ -1,13 +1,15 @@
 """Near-duplicate embeddings: balanced binary codes, multi-index Hamming tables, exact cosines.
 
 Iterative quantisation learns a rotation of the principal axes under which the signs of a vector lose little.
-The code of signs is cut into substrings, and each substring keys a table. Vectors whose codes differ in fewer bits
-than there are tables agree on a whole substring, so they meet in a bucket. There the original vectors decide.
+The code of signs is cut into substrings, and each substring keys a table. Vectors that agree on a whole substring meet in
+a bucket. There the original vectors decide. Keys grow with the logarithm of the table, so buckets don't grow with it, and
+there are as many tables as linked vectors need to meet; if one rotation gives too few bits, further ones are learned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import acos, ceil, log, log1p, log2, pi
 
 import numpy as np
 import pandas as pd
@@ -19,8 +21,10 @@ from starmart.sources.files import scratch_root
 
 #: Vectors that the rotation is learned from at most, chosen by a hash of their id.
 FIT_VECTORS = 20_000
-#: Bits of a table's key, and steps of the rotation's fit.
-KEY_BITS, FIT_STEPS = 8, 30
+#: Steps of the rotation's fit.
+FIT_STEPS = 30
+#: Least bits of a table's key, and how likely two vectors just similar enough may meet in no table.
+KEY_BITS, MISS = 8, 0.01
 #: Vectors of a bucket compared at once.
 BLOCK = 1024
 
@@ -40,6 +44,23 @@ def learn_rotation(vectors: np.ndarray, seed: int = 5) -> np.ndarray:
     return axes @ turn
 
 
+def table_layout(most: int, similarity: float) -> tuple[int, int]:
+    """Bits of a key and number of tables, for at most ``most`` vectors of one label.
+
+    A bit of the code differs between two vectors with the chance of their angle over a half turn.
+    """
+    bits = min(max(KEY_BITS, ceil(log2(max(most, 1) / BLOCK))), 30)
+    agree = (1 - acos(min(max(similarity, -1.0), 1.0)) / pi) ** bits
+    return bits, ceil(log(MISS) / log1p(-agree)) if agree < 1 else 1
+
+
+def planes(size: int, count: int, known: np.ndarray | None) -> np.ndarray:
+    """``count`` directions whose signs make the code of vectors of ``size`` numbers; random ones if none are known."""
+    if known is None:
+        return np.random.default_rng(size).normal(size=(size, count))
+    return np.hstack([learn_rotation(known, seed) for seed in range(5, 5 + ceil(count / size))])[:, :count]
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id``, ``label`` and the unit vector ``v`` in double precision, for vectors that can be compared."""
     v = F.col("embedding").cast("array<double>")
@@ -60,20 +81,25 @@ def embedding_links(vectors: DataFrame, similarity: float) -> DataFrame:
     Vectors of different length are never linked.
     """
     rows = usable(vectors).withColumn("size", F.size("v")).checkpoint()
+    bits, tables = table_layout(rows.groupBy("label").count().agg(F.max("count")).first()[0] or 0, similarity)
     sample = rows.select("vec_id", "size", "v").orderBy(F.xxhash64("vec_id")).limit(FIT_VECTORS).toArrow()
     turns = {}
     for size in set(sample["size"].to_pylist()):
         known = sample.filter(pa.array(sample["size"].to_numpy() == size))["v"].to_pylist()
-        turns[size] = learn_rotation(np.array(known))
+        turns[size] = planes(size, bits * tables, np.array(known))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = []
-            for v in batch.column("v"):
-                v = np.array(v.as_py())
-                signs = (v @ turns[len(v)] if len(v) in turns else v) >= 0
-                codes.append(np.packbits(signs).astype(np.int32))
-            yield batch.append_column("code", pa.array(codes, pa.list_(pa.int32())))
+            sizes = batch.column("size").to_numpy()
+            codes = np.zeros((len(sizes), tables), np.int32)
+            for size in np.unique(sizes).tolist():
+                if size not in turns:
+                    turns[size] = planes(size, bits * tables, None)
+                at = np.flatnonzero(sizes == size)
+                points = batch.column("v").take(pa.array(at)).flatten().to_numpy().reshape(-1, size)
+                signs = (points @ turns[size] >= 0).reshape(-1, tables, bits)
+                codes[at] = signs @ (1 << np.arange(bits))
+            yield batch.append_column("code", pa.array(list(codes), pa.list_(pa.int32())))
 
     coded = rows.mapInArrow(encode, "vec_id long, label " + dict(rows.dtypes)["label"] + ", v array<double>, size int, code array<int>")
     posts = coded.select("*", F.posexplode("code").alias("table", "key"))
