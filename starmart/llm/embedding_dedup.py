@@ -24,7 +24,7 @@ FIT_VECTORS = 20_000
 #: Steps of the rotation's fit.
 FIT_STEPS = 30
 #: Least bits of a table's key, and how likely two vectors just similar enough may meet in no table.
-KEY_BITS, MISS = 8, 0.01
+KEY_BITS, MISS = 1, 0.01
 #: Vectors of a bucket compared at once.
 BLOCK = 1024
 
@@ -111,26 +111,27 @@ def embedding_links(vectors: DataFrame, similarity: float) -> DataFrame:
     posts = posts.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("vec_id")
         ids, block, table = rows["vec_id"].to_numpy(), rows["block"].to_numpy(), int(rows["table"].iloc[0])
         points, codes = np.stack(rows["v"]), np.stack(rows["code"])
         near = points @ points.T >= similarity
         np.fill_diagonal(near, False)
         if rows["i"].iloc[0] != rows["j"].iloc[0]:
             near &= block[:, None] != block
+        x, y = np.nonzero(near)
         for earlier in range(table):
-            near &= codes[:, earlier, None] != codes[:, earlier]
-        links, low = near.sum(1), np.arange(len(ids))
-        order = np.argsort(ids)
-        near, ids, links = near[order][:, order], ids[order], links[order]
-        while True:  # spread the smallest position of each group
-            least = np.where(near, low, len(low)).min(1, initial=len(low))
-            new = np.minimum(low, least)
+            first_here = codes[x, earlier] != codes[y, earlier]
+            x, y = x[first_here], y[first_here]
+        found, firsts, links = np.unique(x, return_index=True, return_counts=True)
+        low = np.arange(len(ids))
+        while len(found):  # spread the smallest position of each group
+            new = low.copy()
+            new[found] = np.minimum(low[found], np.minimum.reduceat(low[y], firsts))
             new = new[new]
             if (new == low).all():
                 break
             low = new
-        found = links > 0
-        return pd.DataFrame({"vec_id": ids[found], "links": links[found], "low": ids[low[found]]})
+        return pd.DataFrame({"vec_id": ids[found], "links": links, "low": ids[low[found]]})
 
     return posts.groupBy(*keys, "i", "j").applyInPandas(compare, "vec_id long, links long, low long")
 

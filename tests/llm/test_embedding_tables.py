@@ -8,11 +8,11 @@ from starmart.llm import embedding_dedup
 
 def test_layout_follows_the_table():
     bits, tables = zip(*[embedding_dedup.table_layout(n, 0.93) for n in (0, 1000, 10**6, 10**8)])
-    assert bits == (8, 8, 10, 17) and list(tables) == sorted(tables) and tables[-1] < 50
-    assert embedding_dedup.table_layout(1000, 1.0) == (8, 1)
+    assert bits == (1, 1, 10, 17) and list(tables) == sorted(tables) and tables[-1] < 50
+    assert embedding_dedup.table_layout(1000, 1.0) == (1, 1)
 
 
-@pytest.mark.parametrize("bits", [8, 14])
+@pytest.mark.parametrize("bits", [1, 8, 14])
 def test_links_of_all_pairs_are_found(spark, monkeypatch, bits):
     monkeypatch.setattr(embedding_dedup, "KEY_BITS", bits)
     rng = np.random.default_rng(2)
