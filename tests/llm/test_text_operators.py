@@ -7,7 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm import (decontamination, embedding_dedup, license_scan, near_duplicates, personal_data, piece_encoding,
@@ -231,6 +231,16 @@ def test_quality_learns_on_other_documents(spark):
     assert quality_ranking.keep_good(docs.limit(0), quality_ranking.learn_quality(docs.limit(0), labels)).count() == 0
 
 
+def test_quality_learns_from_every_label(spark):
+    place = F.row_number().over(Window.orderBy(F.xxhash64("doc_id")))
+    prose = F.concat_ws(" ", *[F.element_at(F.array(*map(F.lit, WORDS[:40])), (F.col("doc_id") % (k + 29) + 1).cast("int")) for k in range(9)])
+    docs = spark.range(20_050).withColumnRenamed("id", "doc_id").withColumn("bad", place > 20_000).select(
+        "doc_id", "bad", F.when(F.col("bad"), F.lit("*** " * 9)).otherwise(prose).alias("text"))
+    ranking = quality_ranking.learn_quality(docs, docs.select("doc_id", F.when(F.col("bad"), 0).otherwise(1).alias("quality")))
+    wrong = quality_ranking.score_quality(docs, ranking).join(docs, "doc_id").where((F.col("score") < 0.7) != F.col("bad"))
+    assert wrong.count() == 0
+
+
 @pytest.mark.parametrize("ids", [[], [0], [5] * 5000, list(range(3000)), [524287, 0] * 3000, RNG.integers(0, 50_000, 4097)])
 def test_id_coder_round_trip(ids):
     record = encode_ids(np.array(ids, np.int64))
