@@ -49,6 +49,19 @@ def test_validation_counts_planted_violations(spark, tmp_path):
     assert counts[("foreign_key", "product_id")] == 0
 
 
+def test_a_first_load_stores_each_sales_line_once(spark, tmp_path):
+    landed = "2016-03-06T00:00:00"
+    sales = {"sales_order": [(100, "SO100", "2016-02-29", 1, 10, landed), (101, "SO101", "2000-12-31", 1, 10, landed)],
+             "sales_order_line": [(1, 100, 1, 0, 1, 2, 15, landed), (2, 100, 2, 0, 9, 1, 5, landed), (3, 101, 1, 0, 1, 1, 4, landed)]}
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    pipeline.initialise_warehouse(spark, wh, write_source(str(tmp_path / "src"), MASTER | sales))
+    tables = wh.state()["tables"]
+    assert tables["fact_sales"] and all(part in tables["stage_fact_sales"] for part in tables["fact_sales"])
+    assert [r["line_item_id"] for r in wh.read("fact_sales").collect()] == [1]
+    assert sorted(r["line_item_id"] for r in wh.read("stage_sales_order_line").collect()) == [1, 2]
+    assert [(r["line_item_id"], r["reason"]) for r in wh.read("rejected_fact_sales").collect()] == [(2, "unknown_product")]
+
+
 def test_concurrent_writers_cannot_both_publish(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     create_warehouse(wh, {"t": spark.range(1).schema})
