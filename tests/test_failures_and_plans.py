@@ -62,6 +62,19 @@ def test_a_first_load_stores_each_sales_line_once(spark, tmp_path):
     assert [(r["line_item_id"], r["reason"]) for r in wh.read("rejected_fact_sales").collect()] == [(2, "unknown_product")]
 
 
+def test_a_first_load_writes_no_second_copy_of_its_staged_lines(spark, tmp_path):
+    landed = "2016-03-06T00:00:00"
+    sales = {"sales_order": [(100, "SO100", "2016-02-29", 1, 10, landed)],
+             "sales_order_line": [(1, 100, 1, 0, 1, 2, 15, landed), (2, 100, 2, 0, 9, 1, None, landed)]}
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    pipeline.initialise_warehouse(spark, wh, write_source(str(tmp_path / "src"), MASTER | sales))
+    tables = wh.state()["tables"]
+    assert tables["stage_sales_order_line"] == tables["stage_fact_sales"] and "stage_matched_line" not in tables
+    staged = wh.read("stage_sales_order_line").orderBy("line_item_id").collect()
+    assert [tuple(r) for r in staged] == [(1, 100, 1, 0, 1, 2, 15), (2, 100, 2, 0, 9, 1, None)]
+    assert [r["date_order_id"] for r in wh.read("fact_sales").collect()] == [20160229]
+
+
 def test_concurrent_writers_cannot_both_publish(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     create_warehouse(wh, {"t": spark.range(1).schema})
