@@ -9,7 +9,7 @@ from sources import write_source
 from starmart.operators.calendar import generate_calendar
 from starmart.operators.layout import write_clustered
 from starmart.plans import pipeline
-from starmart.schema import DIM_DATE
+from starmart.schema import DIM_DATE, FACT_SALES, REASON
 from starmart.sources.tables import read_delimited, read_source
 from starmart.sources.warehouse import Warehouse, append_table, create_warehouse, replace_table
 
@@ -59,6 +59,25 @@ def test_replace_append_clone_and_years(spark, tmp_path):
     assert wh.read("dated", years=[2016]).count() == 3
 
 
+def test_first_sales_are_written_where_they_are(spark, tmp_path):
+    """Each file holds lines of one task only, so the lines were not moved again, and is sorted by country and segment."""
+    values = {"line_item_id": "id", "line_number": "spark_partition_id()", "country_id": "id * 7 % 5", "segment_id": "id * 3 % 2",
+              "sales_order_date": "date_add(DATE'2015-01-01', CAST(id % 40 AS INT))"}
+    lines = spark.range(0, 120, 1, 3).selectExpr(*[f"{values.get(f.name, '1')} AS {f.name}" for f in FACT_SALES.schema.fields],
+                                                 f"CAST(NULL AS STRING) AS {REASON}")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    tx = wh.begin()
+    pipeline.create_warehouse(tx)
+    assert pipeline.insert_first_sales(tx, lines) == {"inserted": 120, "updated": 0, "months": [201501, 201502]}
+    tx.commit()
+    files = [pq.ParquetFile(f.removeprefix("file://")).read().to_pylist() for f in wh.read("fact_sales").inputFiles()]
+    assert sum(len(rows) for rows in files) == 120
+    for rows in files:
+        assert len({r["line_number"] for r in rows}) == 1
+        keys = [(r["country_id"], r["segment_id"], r["line_item_id"]) for r in rows]
+        assert keys == sorted(keys)
+
+
 def test_write_clustered_sorts_each_file(spark, tmp_path):
     df = spark.sql("SELECT id, id % 3 AS part, (id * 7919) % 100 AS c FROM range(300)")
     out = str(tmp_path / "out")
