@@ -112,7 +112,7 @@ def order_line_profit(spark: SparkSession, source: Source | str) -> DataFrame:
     alone: costed in the country of the order's assignment's territory; the unit
     cost is null when that product-country pair has no cost or several."""
     src = as_source(source)
-    orders = read_current(spark, src, "sales_order").select("sales_order_id", "sales_region_id")
+    orders = read_current(spark, src, "sales_order", columns=["sales_order_id", "sales_region_id"])
     lines = read_current(spark, src, "sales_order_line")
     regions = src.read(spark, "sales_region").select("sales_region_id", "region_id")
     territory = src.read(spark, "territory").select("region_id", "country_id")
@@ -127,7 +127,7 @@ def order_line_profit(spark: SparkSession, source: Source | str) -> DataFrame:
 def current_order_countries(spark: SparkSession, source: Source | str) -> DataFrame:
     """Country of each order's current assignment, from the source tables."""
     src = as_source(source)
-    orders = read_current(spark, src, "sales_order").select("sales_order_id", "sales_region_id")
+    orders = read_current(spark, src, "sales_order", columns=["sales_order_id", "sales_region_id"])
     regions = src.read(spark, "sales_region").select("sales_region_id", "region_id")
     territory = src.read(spark, "territory").select("region_id", "country_id")
     return orders.join(regions, "sales_region_id", "left").join(territory, "region_id", "left").select(
@@ -181,7 +181,7 @@ def changed_sales_lines(spark: SparkSession, wh: Warehouse, source: Source | str
 def missing_order_lines(spark: SparkSession, source: Source | str) -> DataFrame:
     """Current lines whose order has never landed."""
     src = as_source(source)
-    lines = read_current(spark, src, "sales_order_line")
+    lines = read_current(spark, src, "sales_order_line", columns=["line_item_id", "sales_order_id"])
     orders = src.read(spark, "sales_order").select("sales_order_id")
     return lines.join(orders, "sales_order_id", "left_anti").select(
         "line_item_id", "sales_order_id", F.lit("missing_order").alias(REASON))
