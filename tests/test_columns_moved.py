@@ -1,7 +1,7 @@
 """Rows are moved between tasks with the columns that a step needs, not whole."""
 
 from history import make_history
-from starmart.plans import landing
+from starmart.plans import landing, pipeline
 
 
 def plan(df):
@@ -12,3 +12,11 @@ def test_orphans_and_order_countries_leave_other_columns_behind(spark, tmp_path)
     source = make_history(str(tmp_path / "source"), seed=3, orders=20)
     assert "sale_price" not in plan(landing.missing_order_lines(spark, source))
     assert "sales_person_id" not in plan(landing.current_order_countries(spark, source)).split("Relation")[0]
+
+
+def test_loaded_lines_are_looked_up_by_key_alone(spark):
+    fact = spark.sql("SELECT id AS line_item_id, DATE'2015-03-04' AS sales_order_date, id * 2 AS sale_price FROM range(4)")
+    staged = fact.where("line_item_id > 1").unionByName(fact.selectExpr("line_item_id + 10 AS line_item_id", "sales_order_date", "sale_price"))
+    found = pipeline.loaded_months(fact, staged)
+    assert [r.month for r in found.collect()] == [201503, 201503]
+    assert "sale_price" not in plan(found)
