@@ -1,7 +1,8 @@
 """Rows are moved between tasks with the columns that a step needs, not whole."""
 
 from history import make_history
-from starmart.plans import landing, pipeline
+from starmart.plans import landing, load, pipeline
+from starmart.sources.warehouse import Warehouse
 
 
 def plan(df):
@@ -20,3 +21,12 @@ def test_loaded_lines_are_looked_up_by_key_alone(spark):
     found = pipeline.loaded_months(fact, staged)
     assert [r.month for r in found.collect()] == [201503, 201503]
     assert "sale_price" not in plan(found)
+
+
+def test_rows_of_a_load_are_counted_as_they_are_written(spark, tmp_path):
+    merged = spark.sql("SELECT id AS country_id, concat('land ', id) AS country_name, if(id < 3, 'insert', 'update') AS _action FROM range(4)")
+    refused = spark.createDataFrame([], "country_id bigint, country_name string, reason string")
+    tx = Warehouse(spark, str(tmp_path / "warehouse")).begin()
+    counts = pipeline._write_result(tx, "dim_country", load.LoadResult(merged, refused))
+    assert counts == {"inserted": 3, "updated": 1, "rejected": 0}
+    assert tx.read("dim_country").count() == 4
