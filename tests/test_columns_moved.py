@@ -6,13 +6,15 @@ from starmart.sources.warehouse import Warehouse
 
 
 def plan(df):
-    return df._jdf.queryExecution().optimizedPlan().toString()
+    """The steps of a query, without its tables (which list every column they have)."""
+    steps = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    return "\n".join(step for step in steps if "Relation" not in step)
 
 
 def test_orphans_and_order_countries_leave_other_columns_behind(spark, tmp_path):
     source = make_history(str(tmp_path / "source"), seed=3, orders=20)
     assert "sale_price" not in plan(landing.missing_order_lines(spark, source))
-    assert "sales_person_id" not in plan(landing.current_order_countries(spark, source)).split("Relation")[0]
+    assert "sales_person_id" not in plan(landing.current_order_countries(spark, source))
 
 
 def test_loaded_lines_are_looked_up_by_key_alone(spark):
